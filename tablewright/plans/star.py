@@ -260,23 +260,27 @@ def stage_songs(catalog: DataFrame, profile: str = "warehouse") -> Conformed:
 # --------------------------------------------------------------------- facts
 
 
-def _song_match_keys(catalog: DataFrame) -> DataFrame:
-    """Songs of the keyed dimensions with their artist's name: (title, duration, name, song_id, artist_id)."""
-    songs = dim_songs_first(catalog)
-    artists = dim_artists_first(catalog).select("artist_id", "name")
-    return songs.join(artists, "artist_id").select("title", "duration", "name", "song_id", "artist_id")
+def _song_match_keys(songs: DataFrame, artists: DataFrame) -> DataFrame:
+    """Keyed songs with their artist's name: (title, duration, name, song_id, artist_id)."""
+    named = artists.select("artist_id", "name")
+    return songs.join(named, "artist_id").select("title", "duration", "name", "song_id", "artist_id")
 
 
 def keyed_matches(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every play with at most one matched (song_id, artist_id): the lowest song_id among
     keyed songs whose title, duration and artist name equal the play's song, length and artist."""
+    return keyed_matches_dims(events, dim_songs_first(catalog), dim_artists_first(catalog))
+
+
+def keyed_matches_dims(events: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
+    """:func:`keyed_matches` against stored keyed song and artist dimensions."""
     p = plays(events).select(
         *PLAY_ORDER, "userId", "level", "location", "userAgent", "artist", "song",
         exact_decimal("length").alias("_length"),
     )
     return lookup_first(
         p,
-        _song_match_keys(catalog),
+        _song_match_keys(songs, artists),
         ["song", "_length", "artist"],
         ["title", "duration", "name"],
         ["song_id"],
@@ -286,7 +290,12 @@ def keyed_matches(events: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def fact_plays_keyed(events: DataFrame, catalog: DataFrame, start: int = 1) -> DataFrame:
     """One fact row per play, ids ``start``.. in play order, at most one matched song."""
-    matched = keyed_matches(events, catalog).drop("artist", "song")
+    return keyed_fact_rows(keyed_matches(events, catalog), start)
+
+
+def keyed_fact_rows(matched: DataFrame, start: int = 1) -> DataFrame:
+    """Number matched plays in play order from ``start`` and shape them as fact rows."""
+    matched = matched.drop("artist", "song")
     numbered = sequence_id(matched, "songplay_id", order_by=PLAY_ORDER, start=start)
     return numbered.select(
         "songplay_id",
@@ -324,8 +333,15 @@ def fact_plays_lake(events: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def fact_plays_warehouse(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Staged plays joined to staged songs at 6 decimals, made distinct, ids from 0."""
-    se = plays(stage_events(events, "warehouse").rows)
-    ss = stage_songs(catalog, "warehouse").rows.select("title", "artist_name", "duration", "song_id", "artist_id")
+    return warehouse_fact_from_staging(
+        stage_events(events, "warehouse").rows, stage_songs(catalog, "warehouse").rows
+    )
+
+
+def warehouse_fact_from_staging(staged_events: DataFrame, staged_songs: DataFrame, start: int = 0) -> DataFrame:
+    """Matched staged plays (fan-out), made distinct, numbered from ``start``."""
+    se = plays(staged_events)
+    ss = staged_songs.select("title", "artist_name", "duration", "song_id", "artist_id")
     cond = (se["song"] == ss["title"]) & (se["artist"] == ss["artist_name"]) & (se["length"] == ss["duration"])
     rows = se.join(ss, cond, "inner").select(
         epoch_truncated("ts").alias("start_time"),
@@ -337,14 +353,19 @@ def fact_plays_warehouse(events: DataFrame, catalog: DataFrame) -> DataFrame:
         "location",
         "user_agent",
     ).distinct()
-    return sequence_id(rows, "songplay_id", start=0)
+    return sequence_id(rows, "songplay_id", start=start)
 
 
 def fact_plays_refresh(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every staged play, left-joined to staged songs on whole-second durations,
     keyed by MD5(session id text + start time text); fan-out keeps repeated keys."""
-    se = plays(stage_events(events, "refresh").rows)
-    ss = stage_songs(catalog, "refresh").rows.select("title", "artist_name", "duration", "song_id", "artist_id")
+    return refresh_fact_from_staging(stage_events(events, "refresh").rows, stage_songs(catalog, "refresh").rows)
+
+
+def refresh_fact_from_staging(staged_events: DataFrame, staged_songs: DataFrame) -> DataFrame:
+    """The refresh fact from staged events and staged songs (refresh types)."""
+    se = plays(staged_events)
+    ss = staged_songs.select("title", "artist_name", "duration", "song_id", "artist_id")
     cond = (se["song"] == ss["title"]) & (se["artist"] == ss["artist_name"]) & (se["length"] == ss["duration"])
     joined = se.join(ss, cond, "left").withColumn("start_time", epoch_truncated("ts"))
     return joined.select(
@@ -500,3 +521,172 @@ def top_artists_by_titles_job(spark: SparkSession, root: str, k: int = 5) -> Dat
 
 def titles_by_artist_job(spark: SparkSession, root: str, name: str | None = None) -> DataFrame:
     return titles_by_artist(read_table(spark, root, "song_catalog"), name)
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+# Independent statements of what the queries above return, over views named
+# after the input tables.  Tests compare each query with its statement.
+
+# Epoch milliseconds as exact, truncated and rounded wall-clock timestamps.
+_EXACT = "make_timestamp({ms} * 1000)"
+_TRUNC = "make_timestamp(({ms} // 1000) * 1000000)"
+_ROUND = "make_timestamp((({ms} + 500) // 1000) * 1000000)"
+_DEC = "CAST(CAST({x} AS VARCHAR) AS DECIMAL(38,18))"
+_PLAY_ORDER_SQL = "ts, sessionId, itemInSession, source_file, line_no"
+
+
+def _time_sql(source: str, weekday: str) -> str:
+    return (
+        "SELECT start_time, CAST(hour(start_time) AS INTEGER) AS hour, CAST(day(start_time) AS INTEGER) AS day, "
+        "CAST(weekofyear(start_time) AS INTEGER) AS week, CAST(month(start_time) AS INTEGER) AS month, "
+        f"CAST(year(start_time) AS INTEGER) AS year, CAST({weekday} AS INTEGER) AS weekday FROM ({source}) t"
+    )
+
+
+DIM_SONGS_FIRST_SQL = f"""
+SELECT song_id, title, artist_id, CAST(year AS INTEGER) AS year, {_DEC.format(x="duration")} AS duration
+FROM (SELECT *, row_number() OVER (PARTITION BY song_id ORDER BY source_file, line_no) AS rn FROM song_catalog)
+WHERE rn = 1
+"""
+
+DIM_SONGS_DISTINCT_SQL = "SELECT DISTINCT song_id, title, artist_id, year, duration FROM song_catalog"
+
+DIM_ARTISTS_FIRST_SQL = f"""
+SELECT artist_id, artist_name AS name, artist_location AS location,
+       {_DEC.format(x="artist_latitude")} AS latitude, {_DEC.format(x="artist_longitude")} AS longitude
+FROM (SELECT *, row_number() OVER (PARTITION BY artist_id ORDER BY source_file, line_no) AS rn FROM song_catalog)
+WHERE rn = 1
+"""
+
+DIM_ARTISTS_DISTINCT_SQL = """
+SELECT DISTINCT artist_id, artist_name AS name, artist_location AS location,
+       artist_latitude AS latitude, artist_longitude AS longitude
+FROM song_catalog
+"""
+
+DIM_USERS_DISTINCT_SQL = """
+SELECT DISTINCT CAST(userId AS INTEGER) AS user_id, firstName AS first_name, lastName AS last_name, gender, level
+FROM event_log WHERE page = 'NextSong' AND userId <> ''
+"""
+
+DIM_USERS_CURRENT_SQL = f"""
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY userId ORDER BY {_PLAY_ORDER_SQL}) AS rf,
+         row_number() OVER (PARTITION BY userId ORDER BY ts DESC, sessionId DESC, itemInSession DESC,
+                            source_file DESC, line_no DESC) AS rl
+  FROM event_log WHERE page = 'NextSong' AND userId <> '')
+SELECT CAST(f.userId AS INTEGER) AS user_id, f.firstName AS first_name, f.lastName AS last_name, f.gender, l.level
+FROM r f JOIN r l ON f.userId = l.userId AND f.rf = 1 AND l.rl = 1
+"""
+
+DIM_TIME_KEYED_SQL = _time_sql(
+    f"SELECT DISTINCT {_EXACT.format(ms='ts')} AS start_time FROM event_log WHERE page = 'NextSong'",
+    "isodow(start_time) - 1",
+)
+DIM_TIME_ALL_EVENTS_SQL = _time_sql(
+    f"SELECT DISTINCT {_TRUNC.format(ms='ts')} AS start_time FROM event_log", "dayofweek(start_time)"
+)
+DIM_TIME_LAKE_SQL = _time_sql(
+    f"SELECT DISTINCT {_ROUND.format(ms='ts')} AS start_time FROM event_log WHERE page = 'NextSong'",
+    "dayofweek(start_time) + 1",
+)
+
+# Text columns of a log event with their staging length limits.
+_WAREHOUSE_LIMITS = {
+    "artist": 255, "auth": 255, "firstName": 255, "gender": 1, "lastName": 255, "level": 255,
+    "location": 255, "method": 25, "page": 255, "song": 255, "userAgent": 512,
+}
+_FITS_WAREHOUSE = " AND ".join(f"coalesce(length({c}), 0) <= {n}" for c, n in _WAREHOUSE_LIMITS.items())
+_FITS_REFRESH = " AND ".join(f"coalesce(length({c}), 0) <= 256" for c in _WAREHOUSE_LIMITS)
+_SONG_TEXT = ["artist_id", "artist_location", "artist_name", "song_id", "title"]
+_SONG_FITS = " AND ".join(f"coalesce(length({c}), 0) <= 256" for c in _SONG_TEXT)
+# Cut a double's text to at most 6 decimals (toward zero), then read it as a decimal.
+_CUT6 = "CAST(regexp_extract(CAST({x} AS VARCHAR), '^-?[0-9]+(\\.[0-9]{{0,6}})?') AS DECIMAL(18,6))"
+_CUT0 = "CAST(trunc({x}) AS DECIMAL(18,0))"
+
+_STAGE_COMMON = """artist, auth, firstName AS first_name, gender, CAST(itemInSession AS INTEGER) AS item_in_session,
+  lastName AS last_name, {length} AS length, level, location, method, page, {registration} AS registration,
+  CAST(sessionId AS INTEGER) AS session_id, song, CAST(status AS INTEGER) AS status, ts, userAgent AS user_agent,
+  CAST(NULLIF(userId, '') AS INTEGER) AS user_id"""
+
+STAGE_EVENTS_WAREHOUSE_SQL = (
+    "SELECT "
+    + _STAGE_COMMON.format(length=_CUT6.format(x="length"), registration="registration")
+    + f" FROM event_log WHERE {_FITS_WAREHOUSE}"
+)
+STAGE_EVENTS_REFRESH_SQL = (
+    "SELECT "
+    + _STAGE_COMMON.format(length=_CUT0.format(x="length"), registration=_CUT0.format(x="registration"))
+    + f" FROM event_log WHERE {_FITS_REFRESH}"
+)
+
+STAGE_SONGS_SQL = f"""
+SELECT CAST(num_songs AS INTEGER) AS num_songs, artist_id, {_CUT6.format(x="artist_latitude")} AS artist_latitude,
+       {_CUT6.format(x="artist_longitude")} AS artist_longitude, artist_location, artist_name, song_id, title,
+       {_CUT6.format(x="duration")} AS duration, CAST(year AS INTEGER) AS year
+FROM song_catalog WHERE {_SONG_FITS}
+"""
+
+FACT_PLAYS_KEYED_SQL = f"""
+WITH songs AS ({DIM_SONGS_FIRST_SQL}),
+artists AS ({DIM_ARTISTS_FIRST_SQL}),
+best AS (
+  SELECT s.title, s.duration, a.name, min(s.song_id) AS song_id
+  FROM songs s JOIN artists a ON s.artist_id = a.artist_id GROUP BY s.title, s.duration, a.name),
+p AS (SELECT *, row_number() OVER (ORDER BY {_PLAY_ORDER_SQL}) AS songplay_id
+      FROM event_log WHERE page = 'NextSong')
+SELECT CAST(p.songplay_id AS BIGINT) AS songplay_id, {_EXACT.format(ms='p.ts')} AS start_time,
+       CAST(NULLIF(p.userId, '') AS INTEGER) AS user_id, p.level, b.song_id, k.artist_id,
+       CAST(p.sessionId AS INTEGER) AS session_id, p.location, p.userAgent AS user_agent
+FROM p
+LEFT JOIN best b ON p.song = b.title AND {_DEC.format(x="p.length")} = b.duration AND p.artist = b.name
+LEFT JOIN songs k ON k.song_id = b.song_id
+"""
+
+MATCHED_PLAYS_SQL = (
+    f"SELECT * FROM ({FACT_PLAYS_KEYED_SQL}) f WHERE song_id IS NOT NULL AND artist_id IS NOT NULL"
+)
+
+FACT_PLAYS_REFRESH_SQL = f"""
+WITH se AS (SELECT * FROM event_log WHERE page = 'NextSong' AND {_FITS_REFRESH}),
+ss AS (SELECT * FROM song_catalog WHERE {_SONG_FITS})
+SELECT md5(CAST(CAST(se.sessionId AS INTEGER) AS VARCHAR)
+           || strftime({_TRUNC.format(ms='se.ts')}, '%Y-%m-%d %H:%M:%S')) AS playid,
+       {_TRUNC.format(ms='se.ts')} AS start_time, CAST(NULLIF(se.userId, '') AS INTEGER) AS userid, se.level,
+       ss.song_id AS songid, ss.artist_id AS artistid, CAST(se.sessionId AS INTEGER) AS sessionid,
+       se.location, se.userAgent AS user_agent
+FROM se LEFT JOIN ss ON se.song = ss.title AND se.artist = ss.artist_name
+  AND trunc({_DEC.format(x="se.length")}) = trunc({_DEC.format(x="ss.duration")})
+"""
+
+DIM_TIME_REFRESH_SQL = f"""
+SELECT start_time, CAST(hour(start_time) AS INTEGER) AS hour, CAST(day(start_time) AS INTEGER) AS day,
+       CAST(weekofyear(start_time) AS INTEGER) AS week, CAST(month(start_time) AS VARCHAR) AS month,
+       CAST(year(start_time) AS INTEGER) AS year, CAST(dayofweek(start_time) AS VARCHAR) AS weekday
+FROM ({FACT_PLAYS_REFRESH_SQL}) f
+"""
+
+TOP_SONGS_BY_PLAYS_SQL = f"""
+WITH f AS ({FACT_PLAYS_KEYED_SQL}),
+songs AS ({DIM_SONGS_FIRST_SQL}),
+artists AS ({DIM_ARTISTS_FIRST_SQL}),
+c AS (SELECT song_id, count(*) AS plays FROM f WHERE song_id IS NOT NULL GROUP BY song_id
+      ORDER BY plays DESC, song_id LIMIT 10)
+SELECT c.song_id, s.title, a.name AS artist_name, CAST(c.plays AS BIGINT) AS plays
+FROM c LEFT JOIN songs s ON s.song_id = c.song_id LEFT JOIN artists a ON a.artist_id = s.artist_id
+"""
+
+ARTIST_SONG_LISTING_SQL = f"""
+SELECT s.song_id, s.title, s.artist_id, a.name
+FROM ({DIM_SONGS_FIRST_SQL}) s JOIN ({DIM_ARTISTS_FIRST_SQL}) a ON s.artist_id = a.artist_id
+"""
+
+TOP_ARTISTS_BY_TITLES_SQL = f"""
+SELECT name, CAST(count(title) AS BIGINT) AS titles FROM ({ARTIST_SONG_LISTING_SQL}) l
+GROUP BY name ORDER BY titles DESC, name LIMIT 5
+"""
+
+TITLES_BY_ARTIST_SQL = f"""
+SELECT DISTINCT title FROM ({ARTIST_SONG_LISTING_SQL}) l
+WHERE name = (SELECT name FROM ({TOP_ARTISTS_BY_TITLES_SQL}) t ORDER BY titles DESC, name LIMIT 1)
+"""
