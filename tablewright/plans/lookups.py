@@ -197,3 +197,62 @@ def song_listeners_job(spark: SparkSession, root: str, song: str | None = None)
 def session_lookup_tables_load_job(spark: SparkSession, root: str) -> DataFrame:
     out = scratch_path(spark, "session_lookup_tables")
     return load_session_lookup_tables(spark, read_table(spark, root, "event_csv"), out)
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+_EXTRACT_COLS_SQL = ", ".join(EXTRACT_COLUMNS)
+
+EVENT_CSV_SCAN_SQL = f"SELECT {', '.join(EVENT_CSV_COLUMNS)} FROM event_csv"
+
+EVENT_EXTRACT_SQL = f"SELECT {_EXTRACT_COLS_SQL} FROM event_csv WHERE artist <> ''"
+
+EVENT_EXTRACT_EXPORT_SQL = EVENT_EXTRACT_SQL
+
+_LAST_WRITE = "row_number() OVER (PARTITION BY {key} ORDER BY source_file DESC, line_no DESC) AS rn"
+
+PLAYS_BY_SESSION_SQL = f"""
+SELECT session_id, item_in_session, artist, song, length FROM (
+  SELECT CAST(sessionId AS INTEGER) AS session_id, CAST(itemInSession AS INTEGER) AS item_in_session, artist, song,
+         CAST(NULLIF(length, '') AS FLOAT) AS length,
+         {_LAST_WRITE.format(key="CAST(sessionId AS INTEGER), CAST(itemInSession AS INTEGER)")}
+  FROM event_csv WHERE artist <> '') WHERE rn = 1
+"""
+
+PLAYS_BY_USER_SESSION_SQL = f"""
+SELECT user_id, session_id, item_in_session, artist, song, first_name, last_name FROM (
+  SELECT CAST(userId AS INTEGER) AS user_id, CAST(sessionId AS INTEGER) AS session_id,
+         CAST(itemInSession AS INTEGER) AS item_in_session, artist, song, firstName AS first_name,
+         lastName AS last_name,
+         {_LAST_WRITE.format(key="CAST(userId AS INTEGER), CAST(sessionId AS INTEGER), CAST(itemInSession AS INTEGER)")}
+  FROM event_csv WHERE artist <> '' AND userId <> '') WHERE rn = 1
+"""
+
+LISTENERS_BY_SONG_SQL = f"""
+SELECT song, user_id, first_name, last_name FROM (
+  SELECT song, CAST(userId AS INTEGER) AS user_id, firstName AS first_name, lastName AS last_name,
+         {_LAST_WRITE.format(key="song, CAST(userId AS INTEGER)")}
+  FROM event_csv WHERE artist <> '' AND userId <> '') WHERE rn = 1
+"""
+
+SONG_AT_SESSION_ITEM_SQL = (
+    f"SELECT artist, song, length FROM ({PLAYS_BY_SESSION_SQL}) t WHERE session_id = 338 AND item_in_session = 4"
+)
+
+SESSION_PLAYLIST_SQL = f"""
+SELECT item_in_session, artist, song, first_name, last_name FROM ({PLAYS_BY_USER_SESSION_SQL}) t
+WHERE user_id = 10 AND session_id = 182 ORDER BY item_in_session
+"""
+
+SONG_LISTENERS_SQL = f"""
+WITH l AS ({LISTENERS_BY_SONG_SQL})
+SELECT first_name, last_name FROM l
+WHERE song = (SELECT song FROM l GROUP BY song ORDER BY count(*) DESC, song LIMIT 1)
+"""
+
+SESSION_LOOKUP_TABLES_LOAD_SQL = f"""
+SELECT 'event_extract' AS "table", count(*) AS rows FROM ({EVENT_EXTRACT_SQL}) a
+UNION ALL SELECT 'plays_by_session', count(*) FROM ({PLAYS_BY_SESSION_SQL}) b
+UNION ALL SELECT 'plays_by_user_session', count(*) FROM ({PLAYS_BY_USER_SESSION_SQL}) c
+UNION ALL SELECT 'listeners_by_song', count(*) FROM ({LISTENERS_BY_SONG_SQL}) d
+"""

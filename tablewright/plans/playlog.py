@@ -20,7 +20,14 @@ from tablewright.functions.numeric import int_or_null
 from tablewright.functions.time import epoch_exact, epoch_rounded, epoch_truncated
 from tablewright.operators.merge import first_per_key, insert_if_absent, last_per_key, upsert_columns
 from tablewright.plans.star import (
+    _EXACT,
+    _PLAY_ORDER_SQL,
+    _ROUND,
+    _TRUNC,
     CATALOG_ORDER,
+    DIM_ARTISTS_FIRST_SQL,
+    DIM_SONGS_FIRST_SQL,
+    DIM_USERS_CURRENT_SQL,
     PLAY_ORDER,
     dim_songs_first,
     dim_users_current,
@@ -339,3 +346,128 @@ def songs_insert_if_absent_job(spark: SparkSession, root: str) -> DataFrame:
     catalog = read_table(spark, root, "song_catalog")
     stored = dim_songs_first(catalog.where(F.col("line_no") == 1))
     return songs_insert_if_absent(stored, catalog.where(F.col("line_no") == 2))
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+NEXT_SONG_EVENTS_SQL = "SELECT * FROM event_log WHERE page = 'NextSong'"
+
+EVENT_LOG_TYPED_SCAN_SQL = "SELECT * FROM event_log"
+
+PLAY_TIME_CONVERSIONS_SQL = f"""
+SELECT DISTINCT ts, {_EXACT.format(ms='ts')} AS exact_time, {_TRUNC.format(ms='ts')} AS truncated_time,
+       {_ROUND.format(ms='ts')} AS rounded_time
+FROM event_log
+"""
+
+PLAY_HASH_KEYS_SQL = f"""
+SELECT DISTINCT sessionId AS session_id, ts, {_TRUNC.format(ms='ts')} AS start_time,
+       md5(CAST(sessionId AS VARCHAR) || strftime({_TRUNC.format(ms='ts')}, '%Y-%m-%d %H:%M:%S')) AS playid
+FROM event_log
+"""
+
+SESSION_SUMMARY_SQL = f"""
+WITH d AS (SELECT DISTINCT {", ".join(LOG_FIELDS)} FROM event_log)
+SELECT sessionId AS session_id, max(CASE WHEN userId <> '' THEN userId END) AS user_id,
+       count(*) AS events, count(*) FILTER (WHERE page = 'NextSong') AS plays,
+       {_EXACT.format(ms='min(ts)')} AS first_time, {_EXACT.format(ms='max(ts)')} AS last_time,
+       CAST(max(ts) - min(ts) AS DOUBLE) / 1000 AS span_seconds,
+       count(DISTINCT CASE WHEN page = 'NextSong' THEN {{'a': artist, 's': song}} END) AS songs
+FROM d GROUP BY sessionId
+"""
+
+USER_LEVEL_CHANGES_SQL = f"""
+WITH p AS (
+  SELECT userId, level, ts, lag(level) OVER (PARTITION BY userId ORDER BY {_PLAY_ORDER_SQL}) AS prev
+  FROM event_log WHERE page = 'NextSong' AND userId <> '')
+SELECT CAST(userId AS INTEGER) AS user_id, {_EXACT.format(ms='ts')} AS changed_at, prev AS from_level,
+       level AS to_level
+FROM p WHERE prev IS NOT NULL AND level IS DISTINCT FROM prev
+"""
+
+PLAYS_BY_HOUR_AND_LEVEL_SQL = f"""
+SELECT CAST(hour({_EXACT.format(ms='ts')}) AS INTEGER) AS hour, level, count(*) AS plays,
+       count(DISTINCT NULLIF(userId, '')) AS listeners
+FROM event_log WHERE page = 'NextSong' GROUP BY 1, 2
+"""
+
+LATE_EVENT_REPORT_SQL = f"""
+WITH d AS (
+  SELECT source_file, CAST(regexp_extract(source_file, '([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1) AS DATE) AS fd,
+         CAST({_EXACT.format(ms='ts')} AS DATE) AS ed
+  FROM event_log)
+SELECT source_file, count(*) AS late_events, CAST(max(datediff('day', ed, fd)) AS INTEGER) AS max_days_late
+FROM d WHERE ed < fd GROUP BY source_file
+"""
+
+CATALOGUE_CONFLICT_REPORT_SQL = """
+SELECT song_id, count(*) AS records,
+       count(DISTINCT {'t': title, 'a': artist_id, 'n': artist_name, 'd': duration, 'y': year}) AS variants
+FROM song_catalog GROUP BY song_id
+HAVING count(DISTINCT {'t': title, 'a': artist_id, 'n': artist_name, 'd': duration, 'y': year}) > 1
+"""
+
+SONG_FIRST_RECORD_PER_FILE_SQL = """
+SELECT source_file, line_no, num_songs, artist_id, artist_latitude, artist_longitude, artist_location,
+       artist_name, song_id, title, duration, year
+FROM (SELECT *, row_number() OVER (PARTITION BY source_file ORDER BY line_no) AS rn FROM song_catalog)
+WHERE rn = 1
+"""
+
+_FOLD = "regexp_replace(lower(nfc_normalize({x})), '^\\s+|\\s+$', '', 'g')"
+
+UNMATCHED_PLAY_REPORT_SQL = f"""
+WITH songs AS ({DIM_SONGS_FIRST_SQL}),
+artists AS ({DIM_ARTISTS_FIRST_SQL}),
+keys AS (SELECT DISTINCT s.title, s.duration, a.name FROM songs s JOIN artists a ON s.artist_id = a.artist_id),
+p AS (SELECT artist, song, CAST(CAST(length AS VARCHAR) AS DECIMAL(38,18)) AS len
+      FROM event_log WHERE page = 'NextSong'),
+u AS (SELECT p.artist, p.song, count(*) AS plays FROM p
+      LEFT JOIN keys k ON p.song = k.title AND p.len = k.duration AND p.artist = k.name
+      WHERE k.title IS NULL GROUP BY p.artist, p.song),
+c AS (SELECT DISTINCT {_FOLD.format(x='artist_name')} AS a, {_FOLD.format(x='title')} AS s FROM song_catalog)
+SELECT u.artist, u.song, u.plays, (c.a IS NOT NULL) AS near_match
+FROM u LEFT JOIN c ON {_FOLD.format(x='u.artist')} = c.a AND {_FOLD.format(x='u.song')} = c.s
+"""
+
+USERS_LAST_WRITE_SQL = f"""
+SELECT CAST(userId AS INTEGER) AS user_id, firstName AS first_name, lastName AS last_name, gender, level
+FROM (SELECT *, row_number() OVER (PARTITION BY userId ORDER BY ts DESC, sessionId DESC, itemInSession DESC,
+                                   source_file DESC, line_no DESC) AS rn
+      FROM event_log WHERE page = 'NextSong' AND userId <> '')
+WHERE rn = 1
+"""
+
+USERS_UPSERT_LEVEL_SQL = f"""
+WITH stored AS ({DIM_USERS_CURRENT_SQL.replace("FROM event_log WHERE", "FROM event_log WHERE source_file LIKE '%log_data/2018/11/%' AND")}),
+n AS (SELECT *, row_number() OVER (PARTITION BY userId ORDER BY {_PLAY_ORDER_SQL}) AS rf,
+             row_number() OVER (PARTITION BY userId ORDER BY ts DESC, sessionId DESC, itemInSession DESC,
+                                source_file DESC, line_no DESC) AS rl
+      FROM event_log WHERE page = 'NextSong' AND userId <> '' AND source_file LIKE '%log_data/2018/12/%'),
+nf AS (SELECT CAST(userId AS INTEGER) AS user_id, firstName, lastName, gender FROM n WHERE rf = 1),
+nl AS (SELECT CAST(userId AS INTEGER) AS user_id, level FROM n WHERE rl = 1),
+ids AS (SELECT user_id FROM stored UNION SELECT user_id FROM nf)
+SELECT ids.user_id,
+       CASE WHEN s.user_id IS NOT NULL THEN s.first_name ELSE nf.firstName END AS first_name,
+       CASE WHEN s.user_id IS NOT NULL THEN s.last_name ELSE nf.lastName END AS last_name,
+       CASE WHEN s.user_id IS NOT NULL THEN s.gender ELSE nf.gender END AS gender,
+       CASE WHEN nl.user_id IS NOT NULL THEN nl.level ELSE s.level END AS level
+FROM ids LEFT JOIN stored s ON s.user_id = ids.user_id LEFT JOIN nf ON nf.user_id = ids.user_id
+LEFT JOIN nl ON nl.user_id = ids.user_id
+"""
+
+SONGS_INSERT_IF_ABSENT_SQL = """
+WITH stored AS (
+  SELECT song_id, title, artist_id, CAST(year AS INTEGER) AS year,
+         CAST(CAST(duration AS VARCHAR) AS DECIMAL(38,18)) AS duration
+  FROM (SELECT *, row_number() OVER (PARTITION BY song_id ORDER BY source_file, line_no) AS rn
+        FROM song_catalog WHERE line_no = 1) WHERE rn = 1),
+fresh AS (
+  SELECT song_id, title, artist_id, CAST(year AS INTEGER) AS year,
+         CAST(CAST(duration AS VARCHAR) AS DECIMAL(38,18)) AS duration
+  FROM (SELECT *, row_number() OVER (PARTITION BY song_id ORDER BY source_file, line_no) AS rn
+        FROM song_catalog WHERE line_no = 2) WHERE rn = 1)
+SELECT * FROM stored
+UNION ALL
+SELECT * FROM fresh WHERE song_id NOT IN (SELECT song_id FROM stored)
+"""
