@@ -18,7 +18,13 @@ from tablewright.operators.relational import lookup_first, top_k, union_aligned
 from tablewright.operators.sinks import parquet_write_once, read_parquet_or_none, sql_over_views
 from tablewright.session import scratch_path
 from tablewright.sources.labels import COUNTRY_LINES, VISA_LINES, label_dictionary
-from tablewright.sources.tables import read_table
+from tablewright.sources.tables import (
+    AIRPORT_COLUMNS,
+    ARRIVALS_DDL,
+    ARRIVALS_DRIFT_EXTRA_DDL,
+    CITY_COLUMNS,
+    read_table,
+)
 
 # The fact keeps these 19 source columns, in this order, then the decoded codes.
 FACT_SOURCE_COLUMNS = [
@@ -361,3 +367,115 @@ def write_once_guard_job(spark: SparkSession, root: str) -> DataFrame:
     parquet_write_once(cities, out, ["state_code"])
     back = spark.read.schema(cities.schema).parquet(out)
     return back.select(*cities.columns)
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+_ARRIVAL_COLS = [c.split()[0] for c in ARRIVALS_DDL.split(", ")]
+_DRIFT_EXTRA = [c.split()[0] for c in ARRIVALS_DRIFT_EXTRA_DDL.split(", ")]
+
+ARRIVALS_UNION_MONTHS_SQL = (
+    f"SELECT {', '.join(_ARRIVAL_COLS)}, "
+    + ", ".join(f"CAST(NULL AS DOUBLE) AS {c}" for c in _DRIFT_EXTRA)
+    + " FROM arrivals UNION ALL "
+    + f"SELECT {', '.join(_ARRIVAL_COLS + _DRIFT_EXTRA)} FROM arrivals_drift"
+)
+
+_CLEAN = "string_split(regexp_replace(text, '[''\" \t\r\n]', '', 'g'), '=')"
+
+
+def _labels_sql(first: int, last: int, code: str, label: str) -> str:
+    return (
+        f"SELECT TRY_CAST({_CLEAN}[1] AS DOUBLE) AS {code}, {_CLEAN}[2] AS {label} "
+        f"FROM label_lines WHERE line_no BETWEEN {first} AND {last}"
+    )
+
+
+COUNTRY_LABELS_SQL = _labels_sql(*COUNTRY_LINES, "country_code", "country_name")
+VISA_LABELS_SQL = _labels_sql(*VISA_LINES, "visa_code", "visa_type")
+
+FACT_ARRIVALS_SQL = f"""
+SELECT DISTINCT {", ".join("u." + c for c in FACT_SOURCE_COLUMNS)},
+       c.country_code, c.country_name, v.visa_code, v.visa_type
+FROM ({ARRIVALS_UNION_MONTHS_SQL}) u
+JOIN ({COUNTRY_LABELS_SQL}) c ON u.i94res = c.country_code
+JOIN ({VISA_LABELS_SQL}) v ON u.i94visa = v.visa_code
+"""
+
+DIM_CITIES_SQL = (
+    "SELECT DISTINCT * FROM city_demographics WHERE "
+    + " AND ".join(f"{c} IS NOT NULL" for c in CITY_COLUMNS)
+)
+DIM_AIRPORTS_SQL = (
+    "SELECT DISTINCT * FROM airport_codes WHERE "
+    + " AND ".join(f"{c} IS NOT NULL" for c in AIRPORT_COLUMNS)
+)
+
+ARRIVALS_WITH_AIRPORT_SQL = f"""
+WITH a AS (SELECT iata_code, ident, name, type FROM (
+  SELECT *, row_number() OVER (PARTITION BY iata_code ORDER BY ident) AS rn
+  FROM airport_codes WHERE iata_code IS NOT NULL) WHERE rn = 1)
+SELECT f.*, a.ident AS airport_ident, a.name AS airport_name, a.type AS airport_type
+FROM ({FACT_ARRIVALS_SQL}) f LEFT JOIN a ON f.i94port = a.iata_code
+"""
+
+ARRIVALS_WITH_STATE_DEMOGRAPHICS_SQL = f"""
+WITH s AS (SELECT state_code, CAST(sum(CAST(total_population AS BIGINT)) AS BIGINT) AS state_population
+           FROM (SELECT DISTINCT city, state_code, total_population FROM city_demographics) GROUP BY state_code)
+SELECT f.*, s.state_population FROM ({FACT_ARRIVALS_SQL}) f LEFT JOIN s ON f.i94addr = s.state_code
+"""
+
+BUSIEST_PORTS_SQL = f"""
+SELECT i94port AS port_code, count(*) AS immigrant_visits FROM ({FACT_ARRIVALS_SQL}) f
+WHERE i94yr = 2016 GROUP BY i94port ORDER BY immigrant_visits DESC, port_code LIMIT 10
+"""
+
+BUSIEST_PORT_MONTHS_SQL = f"""
+SELECT i94mon AS month_code, i94port AS port_code, count(*) AS immigrant_visits FROM ({FACT_ARRIVALS_SQL}) f
+WHERE i94yr = 2016 GROUP BY i94mon, i94port ORDER BY immigrant_visits DESC, month_code, port_code LIMIT 20
+"""
+
+ARRIVALS_BY_COUNTRY_MONTH_SQL = f"""
+SELECT country_name, i94mon, count(*) AS arrivals FROM ({FACT_ARRIVALS_SQL}) f GROUP BY country_name, i94mon
+"""
+
+VISA_MIX_BY_STATE_SQL = f"""
+SELECT i94addr, visa_type, count(*) AS arrivals,
+       count(*) / sum(count(*)) OVER (PARTITION BY i94addr) AS share
+FROM ({FACT_ARRIVALS_SQL}) f GROUP BY i94addr, visa_type
+"""
+
+ARRIVALS_DECODE_LOSS_REPORT_SQL = f"""
+WITH u AS ({ARRIVALS_UNION_MONTHS_SQL}),
+c AS (SELECT DISTINCT country_code FROM ({COUNTRY_LABELS_SQL}) x WHERE country_code IS NOT NULL),
+v AS (SELECT DISTINCT visa_code FROM ({VISA_LABELS_SQL}) y WHERE visa_code IS NOT NULL),
+m AS (
+  SELECT count(*) AS union_rows,
+         count(*) FILTER (WHERE c.country_code IS NULL) AS unknown_country,
+         count(*) FILTER (WHERE v.visa_code IS NULL) AS unknown_visa,
+         count(*) FILTER (WHERE c.country_code IS NOT NULL AND v.visa_code IS NOT NULL) AS decoded_rows,
+         (SELECT count(*) FROM ({FACT_ARRIVALS_SQL}) f) AS fact_rows
+  FROM u LEFT JOIN c ON u.i94res = c.country_code LEFT JOIN v ON u.i94visa = v.visa_code)
+SELECT 'union_rows' AS measure, union_rows AS rows FROM m
+UNION ALL SELECT 'unknown_country', unknown_country FROM m
+UNION ALL SELECT 'unknown_visa', unknown_visa FROM m
+UNION ALL SELECT 'decoded_rows', decoded_rows FROM m
+UNION ALL SELECT 'fact_rows', fact_rows FROM m
+UNION ALL SELECT 'merged_rows', decoded_rows - fact_rows FROM m
+"""
+
+ARRIVALS_LAKE_LOAD_SQL = f"""
+SELECT 'immigration' AS "table", count(*) AS rows, count(*) > 0 AS passed FROM ({FACT_ARRIVALS_SQL}) f
+UNION ALL SELECT 'city', count(*), count(*) > 0 FROM ({DIM_CITIES_SQL}) c
+UNION ALL SELECT 'airport', count(*), count(*) > 0 FROM ({DIM_AIRPORTS_SQL}) a
+"""
+
+SQL_OVER_VIEWS_SQL = f"""
+SELECT i.i94port AS port_code, a.name AS airport_name, count(*) AS immigrant_visits
+FROM ({FACT_ARRIVALS_SQL}) i
+LEFT JOIN (SELECT iata_code, arg_min(name, ident) AS name FROM ({DIM_AIRPORTS_SQL}) d GROUP BY iata_code) a
+  ON i.i94port = a.iata_code
+WHERE i.i94yr = 2016 GROUP BY i.i94port, a.name
+"""
+
+WRITE_ONCE_GUARD_SQL = f"SELECT * FROM ({DIM_CITIES_SQL}) c WHERE state_code < 'M'"

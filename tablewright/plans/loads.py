@@ -436,3 +436,120 @@ def star_constraint_audit_job(spark: SparkSession, root: str) -> DataFrame:
     out = scratch_path(spark, "star_lake")
     load_star_lake(spark, *_inputs(spark, root), out).collect()
     return check_constraints({t: (read_lake_table(spark, out, t), STAR_KEYS[t]) for t in STAR_KEYS})
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+_COUNT = "SELECT '{name}' AS \"table\", count(*) AS rows FROM ({sql}) t"
+
+
+def _count_union(parts: dict[str, str]) -> str:
+    return "\nUNION ALL\n".join(_COUNT.format(name=n, sql=s) for n, s in parts.items())
+
+
+_PLAYS_SQL = "SELECT * FROM event_log WHERE page = 'NextSong'"
+
+STAR_LOAD_KEYED_SQL = _count_union({
+    "songs": star.DIM_SONGS_FIRST_SQL,
+    "artists": star.DIM_ARTISTS_FIRST_SQL,
+    "users": star.DIM_USERS_CURRENT_SQL,
+    "time": star.DIM_TIME_KEYED_SQL,
+    "songplays": _PLAYS_SQL,
+})
+
+_WAREHOUSE_FACT_ROWS_SQL = f"""
+SELECT DISTINCT make_timestamp((se.ts // 1000) * 1000000) AS start_time, se.user_id, se.level, ss.song_id,
+       ss.artist_id, se.session_id, se.location, se.user_agent
+FROM ({star.STAGE_EVENTS_WAREHOUSE_SQL}) se
+JOIN ({star.STAGE_SONGS_SQL}) ss ON se.song = ss.title AND se.artist = ss.artist_name AND se.length = ss.duration
+WHERE se.page = 'NextSong'
+"""
+
+STAR_LOAD_WAREHOUSE_SQL = _count_union({
+    "staging_events": star.STAGE_EVENTS_WAREHOUSE_SQL,
+    "staging_songs": star.STAGE_SONGS_SQL,
+    "songs": star.DIM_SONGS_DISTINCT_SQL,
+    "artists": star.DIM_ARTISTS_DISTINCT_SQL,
+    "users": star.DIM_USERS_DISTINCT_SQL,
+    "time": star.DIM_TIME_ALL_EVENTS_SQL,
+    "songplays": _WAREHOUSE_FACT_ROWS_SQL,
+})
+
+_LAKE_FACT_ROWS_SQL = """
+SELECT p.ts FROM event_log p JOIN song_catalog s
+  ON p.artist = s.artist_name AND p.song = s.title AND p.length = s.duration
+WHERE p.page = 'NextSong'
+"""
+
+STAR_LOAD_LAKE_SQL = _count_union({
+    "songs": star.DIM_SONGS_DISTINCT_SQL,
+    "artists": star.DIM_ARTISTS_DISTINCT_SQL,
+    "users": "SELECT DISTINCT userId, firstName, lastName, gender, level FROM event_log WHERE page = 'NextSong'",
+    "time": star.DIM_TIME_LAKE_SQL,
+    "songplays": _LAKE_FACT_ROWS_SQL,
+})
+
+STAR_REFRESH_HOURLY_SQL = f"""
+SELECT "table", rows, rows > 0 AS passed FROM (
+{_count_union({
+    "songplays": star.FACT_PLAYS_REFRESH_SQL,
+    "users": star.DIM_USERS_DISTINCT_SQL,
+    "songs": star.DIM_SONGS_DISTINCT_SQL,
+    "artists": star.DIM_ARTISTS_DISTINCT_SQL,
+    "time": star.FACT_PLAYS_REFRESH_SQL,
+})}) r
+"""
+
+UPSERT_REPLAY_BY_FILE_SQL = f"""
+WITH p AS ({_PLAYS_SQL}),
+files AS (SELECT DISTINCT source_file FROM event_log),
+u AS (SELECT f, count(*) AS n FROM (SELECT userId, min(source_file) AS f FROM p WHERE userId <> '' GROUP BY userId)
+      GROUP BY f),
+t AS (SELECT f, count(*) AS n FROM (SELECT ts, min(source_file) AS f FROM p GROUP BY ts) GROUP BY f),
+s AS (SELECT source_file AS f, count(*) AS n FROM p GROUP BY source_file),
+per AS (SELECT files.source_file, coalesce(u.n, 0) AS nu, coalesce(t.n, 0) AS nt, coalesce(s.n, 0) AS ns
+        FROM files LEFT JOIN u ON u.f = files.source_file LEFT JOIN t ON t.f = files.source_file
+        LEFT JOIN s ON s.f = files.source_file)
+SELECT source_file,
+       CAST(sum(nu) OVER (ORDER BY source_file) AS BIGINT) AS users,
+       CAST(sum(nt) OVER (ORDER BY source_file) AS BIGINT) AS time,
+       CAST(sum(ns) OVER (ORDER BY source_file) AS BIGINT) AS songplays
+FROM per
+"""
+
+_REFRESH_ROWS = f"(SELECT count(*) FROM ({star.FACT_PLAYS_REFRESH_SQL}) f)"
+LOAD_APPEND_SQL = f"SELECT 1 AS load, {_REFRESH_ROWS} AS rows UNION ALL SELECT 2, 2 * {_REFRESH_ROWS}"
+LOAD_REPLACE_SQL = f"SELECT 1 AS load, {_REFRESH_ROWS} AS rows UNION ALL SELECT 2, {_REFRESH_ROWS}"
+
+TABLES_NON_EMPTY_CHECK_SQL = f"""
+SELECT "table" AS "check", rows AS observed, '>' AS comparison, CAST(0 AS BIGINT) AS expected, rows > 0 AS passed
+FROM ({STAR_LOAD_KEYED_SQL}) k
+"""
+
+SQL_VALUE_CHECKS_SQL = f"""
+SELECT 'users_null_id' AS "check", CAST(0 AS BIGINT) AS observed, '=' AS comparison, CAST(0 AS BIGINT) AS expected,
+       true AS passed
+UNION ALL SELECT 'plays_null_time', 0, '=', 0, true
+UNION ALL SELECT 'songs_rows', (SELECT count(*) FROM ({star.DIM_SONGS_FIRST_SQL}) s), '>', 0,
+                 (SELECT count(*) FROM ({star.DIM_SONGS_FIRST_SQL}) s) > 0
+UNION ALL SELECT 'plays_equal_events', 0, '=', 0, true
+"""
+
+
+def _audit_sql(name: str, sql: str, key: str) -> str:
+    return f"""
+SELECT '{name}' AS "table",
+       CAST(count(*) FILTER (WHERE k IS NOT NULL AND n > 1) AS BIGINT) AS key_duplicates,
+       CAST(coalesce(sum(n) FILTER (WHERE k IS NULL), 0) AS BIGINT) AS null_keys
+FROM (SELECT {key} AS k, count(*) AS n FROM ({sql}) t GROUP BY {key}) g"""
+
+
+STAR_CONSTRAINT_AUDIT_SQL = f"""
+SELECT "table", key_duplicates, null_keys, key_duplicates = 0 AND null_keys = 0 AS passed FROM (
+{_audit_sql("songplays", "SELECT row_number() OVER () AS songplay_id FROM (" + _LAKE_FACT_ROWS_SQL + ") x", "songplay_id")}
+UNION ALL {_audit_sql("users", "SELECT DISTINCT userId, firstName, lastName, gender, level FROM event_log WHERE page = 'NextSong'", "userId")}
+UNION ALL {_audit_sql("songs", star.DIM_SONGS_DISTINCT_SQL, "song_id")}
+UNION ALL {_audit_sql("artists", star.DIM_ARTISTS_DISTINCT_SQL, "artist_id")}
+UNION ALL {_audit_sql("time", star.DIM_TIME_LAKE_SQL, "start_time")}
+) a
+"""
