@@ -12,6 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -45,7 +46,13 @@ def materialize(df: DataFrame) -> DataFrame:
     """Reliably checkpoint ``df`` (eagerly) and return the checkpointed frame.
 
     Used where a plan is non-deterministic (ids derived from partition layout)
-    and must be computed exactly once, and to cut long lineages.
+    and must be computed exactly once, and to cut long lineages.  The frame is
+    cached while the checkpoint is written, so the plan runs once rather than
+    once for the checkpoint's count and again for its write.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
