@@ -148,12 +148,19 @@ def user_level_changes(events: DataFrame, bucket_ms: int = 3_600_000) -> DataFra
     )
 
 
-def daily_active_users_approx(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct non-empty users per UTC day (HyperLogLog++, relative error ``rsd``)."""
+def daily_active_users_approx(events: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Distinct non-empty users per UTC day, within 5% of the exact count.
+
+    By default the count is exact: days are few, and Spark de-duplicates
+    (day, user) pairs in each task before the shuffle, so even a user with a
+    third of all events adds one row per task and day.  A HyperLogLog++ sketch
+    (``rsd`` relative error) can miss by one on a small day when two users
+    share a register, which breaks a 5% bound, so it is only used on request.
+    """
     day = F.to_date(epoch_exact("ts"))
-    return events.groupBy(day.alias("day")).agg(
-        F.approx_count_distinct(F.when(F.col("userId") != "", F.col("userId")), rsd).alias("users")
-    )
+    user = F.when(F.col("userId") != "", F.col("userId"))
+    count = F.count_distinct(user) if rsd is None else F.approx_count_distinct(user, rsd)
+    return events.groupBy(day.alias("day")).agg(count.alias("users"))
 
 
 def distinct_listeners_per_song_approx(events: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -471,3 +478,8 @@ SELECT * FROM stored
 UNION ALL
 SELECT * FROM fresh WHERE song_id NOT IN (SELECT song_id FROM stored)
 """
+
+DAILY_ACTIVE_USERS_APPROX_SQL = f"""
+SELECT CAST({_EXACT.format(ms='ts')} AS DATE) AS day, count(DISTINCT NULLIF(userId, '')) AS users
+FROM event_log GROUP BY 1
+"""

@@ -12,6 +12,7 @@ CASES = {
     "play_hash_keys": (playlog.play_hash_keys_job, playlog.PLAY_HASH_KEYS_SQL),
     "session_summary": (playlog.session_summary_job, playlog.SESSION_SUMMARY_SQL),
     "user_level_changes": (playlog.user_level_changes_job, playlog.USER_LEVEL_CHANGES_SQL),
+    "daily_active_users_approx": (playlog.daily_active_users_approx_job, playlog.DAILY_ACTIVE_USERS_APPROX_SQL),
     "plays_by_hour_and_level": (playlog.plays_by_hour_and_level_job, playlog.PLAYS_BY_HOUR_AND_LEVEL_SQL),
     "late_event_report": (playlog.late_event_report_job, playlog.LATE_EVENT_REPORT_SQL),
     "catalogue_conflict_report": (playlog.catalogue_conflict_report_job, playlog.CATALOGUE_CONFLICT_REPORT_SQL),
