@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewright.llm.text import read_table, spaced_word_count
+from tablewright.llm.text import broadcast_if_small, read_table, spaced_word_count
 from tablewright.operators.ids import sequence_id
 from tablewright.session import materialize
 
@@ -133,7 +133,7 @@ def apply_cuts(documents: DataFrame, size: Column, cuts: DataFrame) -> DataFrame
 
 def _cuts_of(sizes: DataFrame) -> DataFrame:
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    return source_cuts(sizes, source_targets(cycled_weights(sources)))
+    return broadcast_if_small(materialize(source_cuts(sizes, source_targets(cycled_weights(sources)))))
 
 
 def mix_documents(documents: DataFrame) -> DataFrame:

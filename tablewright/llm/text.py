@@ -33,3 +33,16 @@ def spaced_word_count(text: Column) -> Column:
 def bare_words(raw: bytes | None) -> list[bytes]:
     """The bare words of a UTF-8 text; none for null."""
     return raw.translate(_BARE).split() if raw else []
+
+
+#: Rows up to which a table is broadcast; with a few short columns, some 10 MB.
+BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """``table`` marked for broadcast if it has at most ``BROADCAST_ROWS`` rows, else as it is.
+
+    For computed tables joined to texts: the planner has no size for them, and
+    would shuffle the texts to find out.
+    """
+    return F.broadcast(table) if table.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else table
