@@ -15,14 +15,14 @@ readers nothing more.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.text import bare_words, read_table
+from tablewright.llm.text import as_bytes, bare_words, document_frequency, read_table
 
 #: Bytes of benchmark text in one block; its index takes about forty times as much memory.
 BLOCK_BYTES = 4 << 20
@@ -75,21 +75,6 @@ def passages(words: list[bytes], index: Index) -> list[tuple[int, int, str]]:
     return joined
 
 
-def _document_frequency(documents: DataFrame, vocabulary: frozenset[bytes]) -> dict[bytes, int]:
-    """In how many documents each word of the vocabulary occurs; at most a row per word comes back."""
-    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: Counter[bytes] = Counter()
-        for batch in batches:
-            for raw in batch["raw"]:
-                seen.update(shared.value.intersection(bare_words(raw)))
-        yield pd.DataFrame({"word": list(seen), "n": list(seen.values())}).astype({"n": "int64"})
-
-    counts = documents.select(F.col("text").cast("binary").alias("raw")).mapInPandas(count, "word binary, n bigint")
-    return {bytes(word): n for word, n in counts.groupBy("word").agg(F.sum("n")).collect()}
-
-
 def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[str, bytes]]]:
     """The items with text in blocks of about ``BLOCK_BYTES``, each small enough for the driver."""
     items = benchmark.where("text is not null").select(
@@ -114,7 +99,7 @@ def passage_column(documents: DataFrame, benchmark: DataFrame, window_words: int
         windows = item_windows(items, window_words)
         vocabulary = frozenset(word for window in windows for word in window)
         if windows:
-            shared.append(context.broadcast(index_by_rarest(windows, _document_frequency(documents, vocabulary))))
+            shared.append(context.broadcast(index_by_rarest(windows, document_frequency(documents, vocabulary))))
 
     @F.pandas_udf("n_words bigint, passages array<struct<start:int,end:int,item:string>>")
     def scan(texts: pd.Series) -> pd.DataFrame:
@@ -124,7 +109,7 @@ def passage_column(documents: DataFrame, benchmark: DataFrame, window_words: int
             rows.append((len(words), [p for index in shared for p in passages(words, index.value)]))
         return pd.DataFrame(rows, columns=["n_words", "passages"])
 
-    return scan(F.col("text").cast("binary"))
+    return scan(as_bytes(F.col("text")))
 
 
 def clean_documents(documents: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
@@ -139,7 +124,7 @@ def contamination_job(spark: SparkSession, root: str) -> DataFrame:
     found = documents.select("doc_id", scan.alias("scan")).select("doc_id", "scan.*")
     # Words covered by passages in order of their start: each adds what lies past the furthest end so far.
     covered = F.aggregate(
-        F.array_sort("passages"),
+        F.sort_array("passages"),
         F.struct(F.lit(0).alias("end"), F.lit(0).cast("bigint").alias("words")),
         lambda a, p: F.struct(
             F.greatest(a["end"], p["end"]).alias("end"),
@@ -147,7 +132,7 @@ def contamination_job(spark: SparkSession, root: str) -> DataFrame:
         ),
         lambda a: a["words"],
     )
-    items = F.array_sort(F.array_distinct(F.transform("passages", lambda p: p["item"])))
+    items = F.sort_array(F.array_distinct(F.transform("passages", lambda p: p["item"])))
     return found.select("doc_id", "n_words", covered.alias("n_hit"), items.alias("items")).select(
         "doc_id",
         "n_words",

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.text import bare_words, broadcast_if_small, read_table
+from tablewright.llm.text import as_bytes, bare_words, broadcast_if_small, read_table
 from tablewright.session import materialize
 
 LANGUAGES = ("de", "en", "es", "fr")
@@ -61,7 +61,7 @@ def fit_text_model(documents: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> np.n
         lang, bucket = counts.nonzero()
         yield pd.DataFrame({"lang": lang, "bucket": bucket, "n": counts[lang, bucket]})
 
-    counts = chosen.select("lang", F.col("text").cast("binary").alias("raw")).mapInPandas(
+    counts = chosen.select("lang", as_bytes(F.col("text")).alias("raw")).mapInPandas(
         count, "lang int, bucket int, n bigint"
     )
     total = np.ones((_BUCKETS, len(LANGUAGES)))
@@ -84,7 +84,7 @@ def text_evidence(text: Column, model: np.ndarray) -> Column:
             rows.append(model[buckets].sum(axis=0, dtype=np.float64) / 3 if len(buckets) else None)
         return pd.Series(rows)
 
-    return likelihood(text.cast("binary"))
+    return likelihood(as_bytes(text))
 
 
 def _normal(logs: Column) -> Column:

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.components import connected_components
-from tablewright.llm.text import read_table
+from tablewright.llm.text import as_bytes, read_table
 from tablewright.session import materialize
 
 _BYTES = 8
@@ -61,7 +61,7 @@ def fingerprint_column(text: Column, shingle_words: int) -> Column:
     def simhash(raw: pd.Series) -> pd.Series:
         return pd.Series([text_fingerprint(x, shingle_words) for x in raw], dtype="int64")
 
-    return simhash(text.cast("binary"))
+    return simhash(as_bytes(text))
 
 
 def _shared_positions(max_distance: int) -> list[tuple[int, ...]]:

@@ -10,6 +10,10 @@ do the work on whole texts without decoding them.
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,3 +50,31 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     would shuffle the texts to find out.
     """
     return F.broadcast(table) if table.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else table
+
+
+#: Bytes of text that a Python task holds at once.
+BATCH_BYTES = 4 << 20
+
+
+def as_bytes(text: Column) -> Column:
+    """A text column for tasks in Python: as UTF-8, in batches of ``BATCH_BYTES`` instead of 10,000 texts of any length.
+
+    The limit is a setting of the session, which holds until the plan has run.
+    """
+    SparkSession.active().conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return text.cast("binary")
+
+
+def document_frequency(documents: DataFrame, vocabulary: frozenset[bytes]) -> dict[bytes, int]:
+    """In how many documents each word of the vocabulary occurs; at most a row per word comes back."""
+    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: Counter[bytes] = Counter()
+        for batch in batches:
+            for raw in batch["raw"]:
+                seen.update(shared.value.intersection(bare_words(raw)))
+        yield pd.DataFrame({"word": list(seen), "n": list(seen.values())}).astype({"n": "int64"})
+
+    counts = documents.select(as_bytes(F.col("text")).alias("raw")).mapInPandas(count, "word binary, n bigint")
+    return {bytes(word): n for word, n in counts.groupBy("word").agg(F.sum("n")).collect()}
