@@ -47,11 +47,11 @@ def parquet_write_once(df: DataFrame, path: str, by: list[str] | None = None) ->
 
 
 def keyed_table_write(df: DataFrame, path: str, key: list[str], clustering: list[str]) -> None:
-    """Lay a table out for lookups of one key: range-partitioned by the key and sorted
-    by key plus clustering columns, so Parquet row-group statistics let a lookup of
+    """Lay a table out for lookups of one key: range-partitioned and sorted by key
+    plus clustering columns (so a key with very many rows is split over files), so Parquet row-group statistics let a lookup of
     one key skip almost every file and row group."""
     (
-        df.repartitionByRange(*key)
+        df.repartitionByRange(*key, *clustering)
         .sortWithinPartitions(*key, *clustering)
         .write.mode("overwrite")
         .parquet(path)
@@ -132,8 +132,3 @@ def read_parquet_or_none(spark: SparkSession, path: str, schema: str) -> DataFra
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return None
         raise
-
-
-def count_column(df: DataFrame) -> DataFrame:
-    """One-row frame with the row count of ``df`` as ``rows`` (bigint)."""
-    return df.agg(F.count(F.lit(1)).cast("bigint").alias("rows"))

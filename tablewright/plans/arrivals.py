@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tablewright.operators.checks import check_output_exists, profile_tables
 from tablewright.operators.relational import lookup_first, top_k, union_aligned
 from tablewright.operators.sinks import parquet_write_once, read_parquet_or_none, sql_over_views
-from tablewright.session import scratch_path
+from tablewright.session import materialize, scratch_path
 from tablewright.sources.labels import COUNTRY_LINES, VISA_LINES, label_dictionary
 from tablewright.sources.tables import (
     AIRPORT_COLUMNS,
@@ -113,6 +113,29 @@ def busiest_port_months(fact: DataFrame, year: float = 2016, k: int = 20) -> Dat
     return top_k(counts, "immigrant_visits", k, ["month_code", "port_code"])
 
 
+def arrivals_airport_traffic(with_airport: DataFrame) -> DataFrame:
+    """Arrivals per month and type of the port's airport; null for ports without one."""
+    return with_airport.groupBy("i94yr", "i94mon", "airport_type").agg(F.count(F.lit(1)).alias("arrivals"))
+
+
+def arrivals_origin_trend(fact: DataFrame) -> DataFrame:
+    """Arrivals per origin country, port and month, and their change from the month before.
+
+    A month without arrivals counts 0; in the first month of the data there is no change.
+    """
+    pair = ["country_name", "i94port"]
+    counts = fact.groupBy(*pair, "i94yr", "i94mon").agg(F.count(F.lit(1)).alias("arrivals"))
+    counts = materialize(counts.withColumn("x", F.col("i94yr") * 12 + F.col("i94mon")))
+    start = counts.agg(F.min("x")).first()[0]
+    # One row per month and pair, so a pair's window has a row for each month at most.
+    in_order = Window.partitionBy(*pair).orderBy("x")
+    before = F.when(F.lag("x").over(in_order) == F.col("x") - 1, F.lag("arrivals").over(in_order)).otherwise(0)
+    return counts.select(
+        "country_name", F.col("i94port").alias("port_code"), "i94yr", "i94mon", "arrivals",
+        F.when(F.col("x") > F.lit(start), F.col("arrivals") - before).alias("change"),
+    )
+
+
 def arrivals_by_country_month(fact: DataFrame) -> DataFrame:
     return fact.groupBy("country_name", "i94mon").agg(F.count(F.lit(1)).alias("arrivals"))
 
@@ -162,31 +185,31 @@ def decode_loss_report(union: DataFrame, countries: DataFrame, visas: DataFrame,
 def port_arrivals_forecast(fact: DataFrame) -> DataFrame:
     """Next month's arrivals per port from a least-squares line through its monthly counts.
 
-    Months are numbered on one axis (year * 12 + month).  The fit uses closed-form
-    sums per port, so it is an aggregation like any other; a port seen in one
-    month only forecasts that month's count.  The forecast is for the month after
-    the last month in the data and is never negative.
+    The line runs over all months from the first to the last in the data; a month
+    in which a port had no arrivals counts 0.  Sums over months have a closed form,
+    so the fit is one aggregation over the counts there are.  The forecast is for the
+    month after the last and is never negative.
     """
-    monthly = fact.groupBy("i94port", "i94yr", "i94mon").agg(F.count(F.lit(1)).alias("n")).withColumn(
-        "x", (F.col("i94yr") * 12 + F.col("i94mon") - 1).cast("double")
+    monthly = materialize(
+        fact.groupBy("i94port", "i94yr", "i94mon")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("x", (F.col("i94yr") * 12 + F.col("i94mon") - 1).cast("double"))
     )
-    # The last month on the axis: one scalar, aggregated on the cluster.
-    last_x = monthly.agg(F.max("x")).first()[0]
+    first_x, last_x = monthly.agg(F.min("x"), F.max("x")).first()
+    if last_x is None:
+        first_x = last_x = 0.0
+    months = last_x - first_x + 1
+    # With months numbered from their middle, the sum of x is 0 and that of x * x is the following.
+    middle, squares = (first_x + last_x) / 2, months * (months * months - 1) / 12
     fit = monthly.groupBy("i94port").agg(
         F.count(F.lit(1)).alias("months"),
-        F.sum("x").alias("sx"),
         F.sum("n").alias("sy"),
-        F.sum(F.col("x") * F.col("x")).alias("sxx"),
-        F.sum(F.col("x") * F.col("n")).alias("sxy"),
+        F.sum((F.col("x") - middle) * F.col("n")).alias("sxy"),
         F.max_by("n", "x").alias("last_arrivals"),
     )
-    fit = fit.withColumn("last_x", F.lit(last_x).cast("double"))
-    m = F.col("months").cast("double")
-    denom = m * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when(denom != 0, (m * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(F.lit(0.0))
-    intercept = (F.col("sy") - slope * F.col("sx")) / m
-    target = F.col("last_x") + 1
-    forecast = F.greatest(intercept + slope * target, F.lit(0.0))
+    slope = F.col("sxy") / squares if squares else F.lit(0.0)
+    target = F.lit(last_x + 1)
+    forecast = F.greatest(F.col("sy") / months + slope * (target - middle), F.lit(0.0))
     return fit.select(
         F.col("i94port").alias("port_code"),
         F.floor(target / 12).cast("int").alias("forecast_year"),
@@ -286,6 +309,14 @@ def arrivals_with_state_demographics_job(spark: SparkSession, root: str) -> Data
     return arrivals_with_state_demographics(fact_arrivals_from(spark, root), read_table(spark, root, "city_demographics"))
 
 
+def arrivals_airport_traffic_job(spark: SparkSession, root: str) -> DataFrame:
+    return arrivals_airport_traffic(arrivals_with_airport_job(spark, root))
+
+
+def arrivals_origin_trend_job(spark: SparkSession, root: str) -> DataFrame:
+    return arrivals_origin_trend(fact_arrivals_job(spark, root))
+
+
 def busiest_ports_job(spark: SparkSession, root: str, year: float = 2016, k: int = 10) -> DataFrame:
     return busiest_ports(fact_arrivals_from(spark, root), year, k)
 

@@ -25,7 +25,7 @@ from tablewright.operators.checks import (
     check_sql,
     raise_on_failure,
 )
-from tablewright.operators.merge import insert_if_absent, upsert_columns
+from tablewright.operators.conform import store_rejected
 from tablewright.operators.sinks import (
     create_table,
     load_append,
@@ -35,7 +35,7 @@ from tablewright.operators.sinks import (
     read_parquet_or_none,
 )
 from tablewright.plans import star
-from tablewright.plans.playlog import USER_COLUMNS
+from tablewright.plans.playlog import user_rows
 from tablewright.plans.star import CATALOG_ORDER, PLAY_ORDER, plays
 from tablewright.session import materialize, scratch_path
 from tablewright.sources.tables import read_table
@@ -68,56 +68,49 @@ def _counts(spark: SparkSession, tables: dict[str, tuple[str, str]]) -> DataFram
 # ---------------------------------------------------------------- keyed star
 
 
-def _store(df: DataFrame, path: str) -> None:
-    parquet_overwrite(materialize(df), path)
+#: A user's first play with the names it shows, and the last with its level: what a later batch is compared with.
+_PLAY = "ts:bigint,sessionId:bigint,itemInSession:bigint,source_file:string,line_no:int"
+USER_PLAYS_SCHEMA = (
+    f"user_id int, first struct<{_PLAY},first_name:string,last_name:string,gender:string>, last struct<{_PLAY},level:string>"
+)
+
+
+def _user_extremes(events: DataFrame) -> DataFrame:
+    """Each playing user's first and last play in play order."""
+    return user_rows(events).groupBy("user_id").agg(
+        F.min(F.struct(*PLAY_ORDER, "first_name", "last_name", "gender")).alias("first"),
+        F.max(F.struct(*PLAY_ORDER, "level")).alias("last"),
+    )
+
+
+def _add_new(rows: DataFrame, stored: DataFrame | None, key: str, path: str) -> None:
+    """Append the rows whose key is not stored yet; stored rows are not written again."""
+    fresh = rows if stored is None else rows.join(stored.select(key), key, "left_anti").select(*stored.columns)
+    fresh.write.mode("append").parquet(path)
 
 
 def load_star_keyed(spark: SparkSession, catalog: DataFrame, events: DataFrame, out: str) -> DataFrame:
     """Merge one batch of songs and plays into the keyed star under ``out``.
 
-    Stored songs, artists and time rows keep their values; users keep their first
-    name and gender and take the newest level; plays are appended with ids
-    continuing after the stored maximum.  Returns (table, rows) read back.
+    Stored songs, artists and time rows keep their values and new ones are
+    appended.  Users have the names of their first play and the level of their
+    last, in play order, whichever batch brings them; the two plays are kept in
+    ``user_plays``.  Plays are appended with ids continuing after the stored
+    maximum.  Returns (table, rows) read back.
     """
     paths = {t: f"{out}/{t}" for t in STAR_TABLES}
     stored = {t: read_parquet_or_none(spark, paths[t], KEYED_SCHEMAS[t]) for t in STAR_TABLES}
-
-    song_rows = catalog.select(
-        "song_id", "title", "artist_id", F.col("year").cast("int").alias("year"),
-        F.col("duration").cast("decimal(38,18)").alias("duration"), *CATALOG_ORDER,
-    )
-    artist_rows = catalog.select(
-        "artist_id",
-        F.col("artist_name").alias("name"),
-        F.col("artist_location").alias("location"),
-        F.col("artist_latitude").cast("decimal(38,18)").alias("latitude"),
-        F.col("artist_longitude").cast("decimal(38,18)").alias("longitude"),
-        *CATALOG_ORDER,
-    )
-    songs = (
-        insert_if_absent(stored["songs"], song_rows, ["song_id"], CATALOG_ORDER)
-        if stored["songs"] is not None else star.dim_songs_first(catalog)
-    )
-    artists = (
-        insert_if_absent(stored["artists"], artist_rows, ["artist_id"], CATALOG_ORDER)
-        if stored["artists"] is not None else star.dim_artists_first(catalog)
-    )
-    _store(songs, paths["songs"])
-    _store(artists, paths["artists"])
-
-    from tablewright.plans.playlog import _user_rows
-
-    users = (
-        upsert_columns(stored["users"], _user_rows(events), ["user_id"], ["level"], PLAY_ORDER)
-        if stored["users"] is not None else star.dim_users_current(events)
-    )
-    time_rows = star.dim_time_keyed(events)
-    time = (
-        insert_if_absent(stored["time"], time_rows, ["start_time"], ["start_time"])
-        if stored["time"] is not None else time_rows
-    )
-    _store(users.select(*USER_COLUMNS), paths["users"])
-    _store(time, paths["time"])
+    _add_new(star.dim_songs_first(catalog), stored["songs"], "song_id", paths["songs"])
+    _add_new(star.dim_artists_first(catalog), stored["artists"], "artist_id", paths["artists"])
+    _add_new(star.dim_time_keyed(events), stored["time"], "start_time", paths["time"])
+
+    seen = _user_extremes(events)
+    before = read_parquet_or_none(spark, f"{out}/user_plays", USER_PLAYS_SCHEMA)
+    if before is not None:
+        seen = before.unionByName(seen).groupBy("user_id").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    seen = materialize(seen)  # the table it was read from is replaced
+    parquet_overwrite(seen, f"{out}/user_plays")
+    parquet_overwrite(seen.select("user_id", "first.first_name", "first.last_name", "first.gender", "last.level"), paths["users"])
 
     start = 1
     if stored["songplays"] is not None:
@@ -253,12 +246,13 @@ REFRESH_SCHEMAS = {
 def refresh_star(spark: SparkSession, catalog: DataFrame, events: DataFrame, out: str, fail: bool = True) -> DataFrame:
     """Reload staging, replace the fact and the dimensions, then check each table has rows.
 
+    Rows with overlong text are kept in ``rejected_events`` and ``rejected_songs``.
     Returns (table, rows, passed).  With ``fail`` the run raises
     :class:`~tablewright.operators.checks.DataQualityError` after the report is
     written to ``<out>/_quality`` when any table is empty.
     """
-    staged_events = star.stage_events(events, "refresh").rows
-    staged_songs = star.stage_songs(catalog, "refresh").rows
+    staged_events = store_rejected(star.stage_events(events, "refresh"), f"{out}/rejected_events")
+    staged_songs = store_rejected(star.stage_songs(catalog, "refresh"), f"{out}/rejected_songs")
     parquet_overwrite(staged_events, f"{out}/staging_events")
     parquet_overwrite(staged_songs, f"{out}/staging_songs")
     se = spark.read.parquet(f"{out}/staging_events")

@@ -134,11 +134,9 @@ def user_level_changes(events: DataFrame, bucket_ms: int = 3_600_000) -> DataFra
     carried = buckets.select(
         "userId", "_bucket", F.lag("_last_level").over(across).alias("_carry")
     )
-    firsts = ranked.where(F.col("_rn") == 1).join(carried, ["userId", "_bucket"], "left").select(
-        *ranked.columns, F.col("_carry").alias("_prev_level")
+    every = ranked.join(carried, ["userId", "_bucket"], "left").withColumn(
+        "_prev_level", F.when(F.col("_rn") == 1, F.col("_carry")).otherwise(F.col("_prev"))
     )
-    rest = ranked.where(F.col("_rn") > 1).withColumn("_prev_level", F.col("_prev"))
-    every = firsts.unionByName(rest)
     changes = every.where(F.col("_prev_level").isNotNull() & ~F.col("level").eqNullSafe(F.col("_prev_level")))
     return changes.select(
         int_or_null("userId").alias("user_id"),
@@ -163,10 +161,29 @@ def daily_active_users_approx(events: DataFrame, rsd: float | None = None) -> Da
     return events.groupBy(day.alias("day")).agg(count.alias("users"))
 
 
-def distinct_listeners_per_song_approx(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct non-empty listeners per played (artist, song)."""
+def distinct_listeners_per_song_approx(events: DataFrame) -> DataFrame:
+    """Distinct non-empty listeners per played (artist, song).
+
+    Most songs have few listeners, where a sketch is both larger than the ids and
+    easily off by more than 5%; so they are counted exactly, repeats being removed
+    before the shuffle.
+    """
     return plays(events).groupBy("artist", "song").agg(
-        F.approx_count_distinct(F.when(F.col("userId") != "", F.col("userId")), rsd).alias("listeners")
+        F.count_distinct(F.when(F.col("userId") != "", F.col("userId"))).alias("listeners")
+    )
+
+
+def session_gaps(events: DataFrame, threshold: float = 300.0) -> DataFrame:
+    """Sessions with more than ``threshold`` seconds between the starts of two plays in a row.
+
+    Starts are made distinct first, so repeated plays and re-delivered files change
+    nothing and a session's window holds its listening time only.
+    """
+    starts = plays(events).select("sessionId", "ts").distinct()
+    in_order = Window.partitionBy("sessionId").orderBy("ts")
+    gaps = starts.withColumn("gap", (F.col("ts") - F.lag("ts").over(in_order)) / F.lit(1000.0))
+    return gaps.where(F.col("gap") > threshold).groupBy(F.col("sessionId").alias("session_id")).agg(
+        F.count(F.lit(1)).alias("gaps"), F.max("gap").alias("longest_gap_seconds")
     )
 
 
@@ -246,7 +263,7 @@ def unmatched_play_report(events: DataFrame, catalog: DataFrame) -> DataFrame:
 USER_COLUMNS = ["user_id", "first_name", "last_name", "gender", "level"]
 
 
-def _user_rows(events: DataFrame) -> DataFrame:
+def user_rows(events: DataFrame) -> DataFrame:
     return plays(events).where(F.col("userId") != "").select(
         int_or_null("userId").alias("user_id"),
         F.col("firstName").alias("first_name"),
@@ -259,12 +276,12 @@ def _user_rows(events: DataFrame) -> DataFrame:
 
 def users_last_write(events: DataFrame) -> DataFrame:
     """Last write wins per user: the whole row of the user's last play."""
-    return last_per_key(_user_rows(events), ["user_id"], PLAY_ORDER, USER_COLUMNS[1:])
+    return last_per_key(user_rows(events), ["user_id"], PLAY_ORDER, USER_COLUMNS[1:])
 
 
 def users_upsert_level(stored: DataFrame, new_events: DataFrame) -> DataFrame:
     """Merge new plays into a users table: level takes the newest value, names and gender keep the first."""
-    return upsert_columns(stored, _user_rows(new_events), ["user_id"], ["level"], PLAY_ORDER)
+    return upsert_columns(stored, user_rows(new_events), ["user_id"], ["level"], PLAY_ORDER)
 
 
 def songs_insert_if_absent(stored: DataFrame, new_records: DataFrame) -> DataFrame:
@@ -303,6 +320,10 @@ def user_level_changes_job(spark: SparkSession, root: str) -> DataFrame:
     return user_level_changes(read_table(spark, root, "event_log"))
 
 
+def session_gaps_job(spark: SparkSession, root: str) -> DataFrame:
+    return session_gaps(read_table(spark, root, "event_log"))
+
+
 def daily_active_users_approx_job(spark: SparkSession, root: str) -> DataFrame:
     return daily_active_users_approx(read_table(spark, root, "event_log"))
 
@@ -483,3 +504,12 @@ DAILY_ACTIVE_USERS_APPROX_SQL = f"""
 SELECT CAST({_EXACT.format(ms='ts')} AS DATE) AS day, count(DISTINCT NULLIF(userId, '')) AS users
 FROM event_log GROUP BY 1
 """
+
+SESSION_GAPS_SQL = """
+SELECT sessionId AS session_id, count(*) AS gaps, max(gap) AS longest_gap_seconds
+FROM (
+    SELECT sessionId, (ts - lag(ts) OVER (PARTITION BY sessionId ORDER BY ts)) / 1000.0::DOUBLE AS gap
+    FROM event_log WHERE page = 'NextSong'
+) g
+WHERE gap > 300 GROUP BY sessionId
+"""

@@ -33,10 +33,11 @@ from tablewright.functions.time import (
     epoch_truncated,
     weekday_number,
 )
-from tablewright.operators.conform import Conformed, Field, conform
+from tablewright.operators.conform import Conformed, Field, conform, store_rejected
 from tablewright.operators.ids import sequence_id
 from tablewright.operators.merge import first_per_key
 from tablewright.operators.relational import lookup_first, top_k
+from tablewright.session import scratch_path
 from tablewright.sources.tables import read_table
 
 PLAY_ORDER = ["ts", "sessionId", "itemInSession", "source_file", "line_no"]
@@ -229,18 +230,19 @@ def stage_events(events: DataFrame, profile: str = "warehouse") -> Conformed:
 
 
 def stage_songs(catalog: DataFrame, profile: str = "warehouse") -> Conformed:
-    """Typed staging of every song record; text over 256 characters is rejected.
+    """Typed staging of every song record; titles over 256 characters are rejected.
 
     ``warehouse`` keeps 6 decimals of the coordinates and duration;
-    ``refresh`` cuts them toward zero to whole numbers.
+    ``refresh`` cuts them toward zero to whole numbers.  Both return the
+    warehouse types.
     """
     scale = {"warehouse": 6, "refresh": 0}[profile]
 
     def num(name: str) -> Field:
-        return Field(name, truncate_decimal(name, scale))
+        return Field(name, truncate_decimal(name, scale).cast("decimal(18,6)"))
 
     def text(name: str) -> Field:
-        return Field(name, F.col(name), _REFRESH_TEXT)
+        return Field(name, F.col(name), _REFRESH_TEXT if name == "title" else None)
 
     fields = [
         Field("num_songs", F.col("num_songs").cast("int")),
@@ -390,13 +392,15 @@ def matched_plays(fact: DataFrame) -> DataFrame:
 
 
 def top_songs_by_plays(fact: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:
-    """The k songs with most plays (ties by song_id), with title and artist name."""
+    """The k songs with most plays (ties by song_id), with title and artist name.
+
+    ``fact`` is any table with a row per play and its ``song_id``.
+    """
     counts = fact.where(F.col("song_id").isNotNull()).groupBy("song_id").agg(F.count(F.lit(1)).alias("plays"))
     top = top_k(counts, "plays", k, ["song_id"])
     songs = dim_songs_first(catalog).select("song_id", "title", "artist_id")
     artists = dim_artists_first(catalog).select("artist_id", F.col("name").alias("artist_name"))
-    # ``top`` has at most k rows, so the lookups are small joins.
-    named = F.broadcast(top).join(songs, "song_id", "left").join(artists, "artist_id", "left")
+    named = top.join(songs, "song_id", "left").join(artists, "artist_id", "left")
     return named.select("song_id", "title", "artist_name", "plays").orderBy(
         F.col("plays").desc(), F.col("song_id")
     )
@@ -475,15 +479,15 @@ def dim_time_refresh_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stage_events_warehouse_job(spark: SparkSession, root: str) -> DataFrame:
-    return stage_events(read_table(spark, root, "event_log"), "warehouse").rows
+    return store_rejected(stage_events(read_table(spark, root, "event_log"), "warehouse"), scratch_path(spark, "rejected_events"))
 
 
 def stage_events_refresh_job(spark: SparkSession, root: str) -> DataFrame:
-    return stage_events(read_table(spark, root, "event_log"), "refresh").rows
+    return store_rejected(stage_events(read_table(spark, root, "event_log"), "refresh"), scratch_path(spark, "rejected_events"))
 
 
-def stage_songs_job(spark: SparkSession, root: str) -> DataFrame:
-    return stage_songs(read_table(spark, root, "song_catalog"), "warehouse").rows
+def stage_songs_job(spark: SparkSession, root: str, profile: str = "warehouse") -> DataFrame:
+    return store_rejected(stage_songs(read_table(spark, root, "song_catalog"), profile), scratch_path(spark, "rejected_songs"))
 
 
 def fact_plays_keyed_job(spark: SparkSession, root: str) -> DataFrame:
@@ -508,7 +512,7 @@ def matched_plays_job(spark: SparkSession, root: str) -> DataFrame:
 
 def top_songs_by_plays_job(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     events, catalog = _inputs(spark, root)
-    return top_songs_by_plays(fact_plays_keyed(events, catalog), catalog, k)
+    return top_songs_by_plays(keyed_matches(events, catalog), catalog, k)
 
 
 def artist_song_listing_job(spark: SparkSession, root: str) -> DataFrame:

@@ -1,12 +1,12 @@
 """Add newly arrived monthly arrival files to the partitioned immigration table.
 
-Each micro-batch (one file by default) is decoded like the batch fact and
-written with dynamic partition overwrite on (i94yr, i94mon, i94port): only
-the partitions present in the batch are replaced, earlier months are never
-rewritten, and a month delivered again replaces its partitions instead of
-doubling.  Files are read with the union of all monthly columns, so a file
-that lacks a column reads it as null (alignment by name).  Progress lives in
-the stream checkpoint.
+A delivery is a folder of files, however many a month is split into.  Each
+micro-batch keeps its raw rows in a staging table, then rebuilds the months it
+touches from their latest delivery and replaces those months' folders.  The stored
+counts thus do not depend on how files fall into batches, a month delivered again
+replaces the earlier one with all its ports, and other months are not rewritten.
+Progress lives in the stream checkpoint; a batch that is replayed replaces its own
+staged rows.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.operators.sinks import parquet_replace_partitions
-from tablewright.plans.arrivals import FACT_PARTITIONS, country_labels, decode_arrivals, visa_labels
+from tablewright.operators.sinks import parquet_overwrite, parquet_partitioned
+from tablewright.plans.arrivals import country_labels, decode_arrivals, visa_labels
 from tablewright.sources.tables import SCHEMAS
 
 
@@ -28,18 +28,36 @@ def monthly_arrivals_stream(
     files_per_batch: int = 1,
     extra_columns: str | None = None,
 ) -> None:
-    """Decode every new monthly file under ``landing`` into ``table``.
+    """Decode every new monthly file under ``landing`` into ``table``, staging beside it.
+
+    The files of one delivery lie in one folder, which later deliveries do not use.
 
     ``extra_columns`` declares further columns present in the landing layout
     (for example a ``key=value`` folder column); they are not stored.
     """
     schema = SCHEMAS["arrivals_drift"] + (f", {extra_columns}" if extra_columns else "")
+    staging = f"{table}_staging"
     countries = country_labels(label_lines)
     visas = visa_labels(label_lines)
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+    stream = (
+        spark.readStream.schema(schema)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(landing)
+        .withColumn("_delivery", F.regexp_extract("_metadata.file_path", "^(.*)/[^/]*$", 1))
+        .withColumn("_arrived", F.col("_metadata.file_modification_time"))
+    )
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        parquet_replace_partitions(decode_arrivals(batch, countries, visas), table, FACT_PARTITIONS)
+        parquet_overwrite(batch, f"{staging}/batch={batch_id}")
+        touched = spark.read.schema(batch.schema).parquet(f"{staging}/batch={batch_id}")
+        staged = spark.read.schema(batch.schema).parquet(staging)
+        # A row per month: the months of a few files.
+        for year, month in touched.select("i94yr", "i94mon").distinct().collect():
+            rows = staged.where((F.col("i94yr") == year) & (F.col("i94mon") == month))
+            arrived = rows.groupBy("_delivery").agg(F.max("_arrived").alias("at"))
+            latest = arrived.agg(F.max_by("_delivery", F.struct("at", "_delivery"))).first()[0]
+            decoded = decode_arrivals(rows.where(F.col("_delivery") == latest), countries, visas)
+            parquet_partitioned(decoded.drop("i94yr", "i94mon"), f"{table}/i94yr={year}/i94mon={month}", ["i94port"])
 
     query = (
         stream.writeStream.foreachBatch(fold)

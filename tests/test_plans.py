@@ -109,10 +109,10 @@ def test_forecast_matches_numpy(spark):
     fact = spark.createDataFrame(rows, "i94yr double, i94mon double, i94port string")
     got = {r.port_code: r for r in arrivals.port_arrivals_forecast(fact).collect()}
     for port, per_month in counts.items():
-        xs = [2016 * 12 + m - 1 for m, n in enumerate(per_month, start=1) if n > 0]
-        ys = [n for n in per_month if n > 0]
+        xs = [2016 * 12 + m - 1 for m in range(1, 5)]
+        ys = per_month + [0] * (4 - len(per_month))  # months without arrivals count
         target = 2016 * 12 + 4
-        want = np.polyval(np.polyfit(xs, ys, 1), target) if len(xs) > 1 else ys[0]
+        want = np.polyval(np.polyfit(xs, ys, 1), target)
         assert got[port].forecast_arrivals == pytest.approx(max(want, 0.0), rel=1e-6)
         assert (got[port].forecast_year, got[port].forecast_month) == (2016, 5)
 
