@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.components import connected_components
-from tablewright.llm.text import as_bytes, read_table
+from tablewright.llm.text import as_bytes, broadcast_if_small, read_table
 from tablewright.session import materialize
 
 _BYTES = 8
@@ -168,7 +168,7 @@ def keep_one_per_class(documents: DataFrame, shingle_words: int = 3, max_distanc
     Rows that share that ``doc_id`` (repeated rows) count as one document, of
     which one row stays.  Rows without a ``doc_id`` cannot be told apart, so they
     all stay.  Only ids are gathered by class; texts move once at most, to meet
-    the list of ids to leave out.
+    the list of ids to leave out, and not at all while that list is short.
     """
     classes = near_duplicates(documents, shingle_words, max_distance)
     ids = materialize(
@@ -177,7 +177,7 @@ def keep_one_per_class(documents: DataFrame, shingle_words: int = 3, max_distanc
         .agg(F.min("component_id").alias("component_id"), F.count(F.lit(1)).alias("n"))
         .where("component_id != doc_id or n > 1")
     )
-    kept = documents.join(ids.select("doc_id"), "doc_id", "left_anti").select(documents.columns)
+    kept = documents.join(broadcast_if_small(ids.select("doc_id")), "doc_id", "left_anti").select(documents.columns)
     repeated = ids.where("component_id = doc_id").select("doc_id")
     if repeated.isEmpty():
         return kept
