@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def parquet_overwrite(df: DataFrame, path: str) -> None:
@@ -122,7 +123,7 @@ def sql_over_views(spark: SparkSession, tables: dict[str, DataFrame], sql: str,
     return spark.sql(sql, args or {})
 
 
-def read_parquet_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+def read_parquet_or_none(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame | None:
     """Read a Parquet table with a declared schema, or None when the path does not exist."""
     from pyspark.errors import AnalysisException
 

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.checks import check_output_exists, profile_tables
 from tablewright.operators.relational import lookup_first, top_k, union_aligned
-from tablewright.operators.sinks import parquet_write_once, read_parquet_or_none, sql_over_views
+from tablewright.operators.sinks import parquet_overwrite, parquet_write_once, read_parquet_or_none, sql_over_views
 from tablewright.session import materialize, scratch_path
+from tablewright.sources.files import csv_delimited_scan, drifting_folder_scan, text_lines
 from tablewright.sources.labels import COUNTRY_LINES, VISA_LINES, label_dictionary
 from tablewright.sources.tables import (
     AIRPORT_COLUMNS,
@@ -258,6 +259,62 @@ def load_arrivals_lake(spark: SparkSession, frames: dict[str, DataFrame], out: s
     return report.select("table", "rows", ((F.col("rows") > 0) & F.col("files_ok")).alias("passed"))
 
 
+def load_arrivals_lake_files(
+    spark: SparkSession, months: str, labels: str, cities: str, airports: str, out: str
+) -> DataFrame:
+    """Build the lake from raw files: a folder of monthly Parquet files whose columns
+    may differ, the label text file, cities separated by ``;`` and airports by ``,``.
+
+    Returns the stored immigration table.
+    """
+    frames = lake_frames(
+        [drifting_folder_scan(spark, [months])],
+        text_lines(spark, labels),
+        csv_delimited_scan(spark, cities, ";"),
+        csv_delimited_scan(spark, airports, ","),
+    )
+    load_arrivals_lake(spark, frames, out)
+    return spark.read.schema(frames["immigration"].schema).parquet(f"{out}/immigration").select(*FACT_COLUMNS)
+
+
+# ------------------------------------------------------------------- dashboard
+
+
+def load_arrivals_warehouse(
+    spark: SparkSession, fact: DataFrame, lines: DataFrame, airports: DataFrame, out: str
+) -> DataFrame:
+    """Store a star for a daily dashboard under ``out``, replacing earlier tables.
+
+    ``daily_arrivals`` counts arrivals per day, port, country and visa class; ``dates``,
+    ``ports``, ``countries`` and ``visas`` hold one row per key found there.  Returns
+    the stored ``daily_arrivals``.
+    """
+    day = F.date_add(F.lit("1960-01-01").cast("date"), F.col("arrdate").cast("int"))
+    keys = [day.alias("arrival_date"), F.col("i94port").alias("port_code"), "country_code", "visa_code"]
+    parquet_overwrite(fact.groupBy(*keys).agg(F.count(F.lit(1)).alias("arrivals")), f"{out}/daily_arrivals")
+    daily = spark.read.parquet(f"{out}/daily_arrivals")
+
+    def named(labels: DataFrame, code: str, label: str) -> DataFrame:
+        one = labels.groupBy(code).agg(F.min(label).alias(label))
+        return daily.select(code).distinct().join(F.broadcast(one), code, "left")
+
+    parquet_overwrite(
+        daily.select("arrival_date").distinct().select(
+            "arrival_date",
+            F.year("arrival_date").alias("year"),
+            F.month("arrival_date").alias("month"),
+            F.day("arrival_date").alias("day"),
+            F.weekday("arrival_date").alias("weekday"),  # Monday 0
+        ),
+        f"{out}/dates",
+    )
+    ports = arrivals_with_airport(daily.select(F.col("port_code").alias("i94port")).distinct(), airports)
+    parquet_overwrite(ports.withColumnRenamed("i94port", "port_code"), f"{out}/ports")
+    parquet_overwrite(named(country_labels(lines), "country_code", "country_name"), f"{out}/countries")
+    parquet_overwrite(named(visa_labels(lines), "visa_code", "visa_type"), f"{out}/visas")
+    return daily
+
+
 # ---------------------------------------------------------------------- jobs
 
 
@@ -309,6 +366,16 @@ def arrivals_with_state_demographics_job(spark: SparkSession, root: str) -> Data
     return arrivals_with_state_demographics(fact_arrivals_from(spark, root), read_table(spark, root, "city_demographics"))
 
 
+def arrivals_warehouse_load_job(spark: SparkSession, root: str) -> DataFrame:
+    return load_arrivals_warehouse(
+        spark,
+        fact_arrivals_from(spark, root),
+        read_table(spark, root, "label_lines"),
+        read_table(spark, root, "airport_codes"),
+        scratch_path(spark, "arrivals_warehouse"),
+    )
+
+
 def arrivals_airport_traffic_job(spark: SparkSession, root: str) -> DataFrame:
     return arrivals_airport_traffic(arrivals_with_airport_job(spark, root))
 
@@ -510,3 +577,8 @@ WHERE i.i94yr = 2016 GROUP BY i.i94port, a.name
 """
 
 WRITE_ONCE_GUARD_SQL = f"SELECT * FROM ({DIM_CITIES_SQL}) c WHERE state_code < 'M'"
+
+ARRIVALS_WAREHOUSE_LOAD_SQL = f"""
+SELECT DATE '1960-01-01' + CAST(arrdate AS INTEGER) AS arrival_date, i94port AS port_code, country_code, visa_code,
+       count(*) AS arrivals
+FROM ({FACT_ARRIVALS_SQL}) GROUP BY ALL"""

@@ -38,7 +38,8 @@ from tablewright.plans import star
 from tablewright.plans.playlog import user_rows
 from tablewright.plans.star import CATALOG_ORDER, PLAY_ORDER, plays
 from tablewright.session import materialize, scratch_path
-from tablewright.sources.tables import read_table
+from tablewright.sources.files import json_tree_scan
+from tablewright.sources.tables import EVENT_FIELDS_DDL, SONG_FIELDS_DDL, read_table
 
 KEYED_SCHEMAS = {
     "songs": "song_id string, title string, artist_id string, year int, duration decimal(38,18)",
@@ -68,15 +69,11 @@ def _counts(spark: SparkSession, tables: dict[str, tuple[str, str]]) -> DataFram
 # ---------------------------------------------------------------- keyed star
 
 
-#: A user's first play with the names it shows, and the last with its level: what a later batch is compared with.
-_PLAY = "ts:bigint,sessionId:bigint,itemInSession:bigint,source_file:string,line_no:int"
-USER_PLAYS_SCHEMA = (
-    f"user_id int, first struct<{_PLAY},first_name:string,last_name:string,gender:string>, last struct<{_PLAY},level:string>"
-)
-
-
 def _user_extremes(events: DataFrame) -> DataFrame:
-    """Each playing user's first and last play in play order."""
+    """Each playing user's first play with the names it shows, and the last with its level.
+
+    What a later batch is compared with.
+    """
     return user_rows(events).groupBy("user_id").agg(
         F.min(F.struct(*PLAY_ORDER, "first_name", "last_name", "gender")).alias("first"),
         F.max(F.struct(*PLAY_ORDER, "level")).alias("last"),
@@ -105,7 +102,7 @@ def load_star_keyed(spark: SparkSession, catalog: DataFrame, events: DataFrame,
     _add_new(star.dim_time_keyed(events), stored["time"], "start_time", paths["time"])
 
     seen = _user_extremes(events)
-    before = read_parquet_or_none(spark, f"{out}/user_plays", USER_PLAYS_SCHEMA)
+    before = read_parquet_or_none(spark, f"{out}/user_plays", seen.schema)
     if before is not None:
         seen = before.unionByName(seen).groupBy("user_id").agg(F.min("first").alias("first"), F.max("last").alias("last"))
     seen = materialize(seen)  # the table it was read from is replaced
@@ -123,6 +120,18 @@ def load_star_keyed(spark: SparkSession, catalog: DataFrame, events: DataFrame,
     return _counts(spark, {t: (paths[t], KEYED_SCHEMAS[t]) for t in STAR_TABLES})
 
 
+def load_star_files(spark: SparkSession, songs: str, logs: str, out: str) -> DataFrame:
+    """Load the keyed star from folders of raw JSON song files and play logs, at any depth.
+
+    Files take turns by path and rows by their place in the file.  Returns the
+    stored songplays.
+    """
+    catalog = json_tree_scan(spark, songs, SONG_FIELDS_DDL, with_position=True)
+    events = json_tree_scan(spark, logs, EVENT_FIELDS_DDL, with_position=True)
+    load_star_keyed(spark, catalog, events, out)
+    return spark.read.schema(KEYED_SCHEMAS["songplays"]).parquet(f"{out}/songplays")
+
+
 # ------------------------------------------------------------ warehouse star
 
 STAGING_EVENTS_SCHEMA = (

@@ -21,6 +21,7 @@ from tablewright.operators.merge import last_per_key
 from tablewright.operators.relational import top_k
 from tablewright.operators.sinks import csv_export_quoted, keyed_table_write, read_quoted_csv
 from tablewright.session import scratch_path
+from tablewright.sources.files import csv_folder_scan
 from tablewright.sources.tables import EVENT_CSV_COLUMNS, read_table
 
 # The extract's columns: CSV positions 0, 2 to 8, 12, 13 and 16.
@@ -148,6 +149,17 @@ def load_session_lookup_tables(spark: SparkSession, raw: DataFrame, out: str) ->
     return report
 
 
+def load_session_lookup_files(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Build the extract and the lookup tables from a folder of raw CSV event files.
+
+    The last write of a key is the row from the greatest file path, then the latest
+    in that file.  Returns the stored ``plays_by_user_session``.
+    """
+    raw = csv_folder_scan(spark, folder, EVENT_CSV_COLUMNS, with_position=True, multiline=True)
+    load_session_lookup_tables(spark, raw, out)
+    return spark.read.parquet(f"{out}/plays_by_user_session")
+
+
 # ---------------------------------------------------------------------- jobs
 
 

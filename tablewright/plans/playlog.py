@@ -146,6 +146,54 @@ def user_level_changes(events: DataFrame, bucket_ms: int = 3_600_000) -> DataFra
     )
 
 
+def dim_users_history(events: DataFrame, bucket_ms: int = 3_600_000) -> DataFrame:
+    """One row per version of a user: a longest run of plays with equal names, gender and level.
+
+    A version is valid from its first play to the first play of the next one.  As in
+    :func:`user_level_changes`, plays are windowed per user and time bucket, so a
+    heavy user is many tasks; only bucket totals and version starts are windowed
+    over a user's whole history.
+    """
+    p = plays(events).where(F.col("userId") != "").select(
+        "userId",
+        F.struct("firstName", "lastName", "gender", "level").alias("_shown"),
+        *PLAY_ORDER,
+        F.floor(F.col("ts") / F.lit(bucket_ms)).alias("_bucket"),
+    )
+    in_bucket = Window.partitionBy("userId", "_bucket").orderBy(*PLAY_ORDER)
+    user = Window.partitionBy("userId")
+    by_bucket = user.orderBy("_bucket")
+    buckets = (
+        p.groupBy("userId", "_bucket")
+        .agg(F.count(F.lit(1)).alias("_n"), F.max_by("_shown", F.struct(*PLAY_ORDER)).alias("_last"))
+        .select(
+            "userId",
+            "_bucket",
+            F.lag("_last").over(by_bucket).alias("_carried"),
+            (F.sum("_n").over(by_bucket) - F.col("_n")).alias("_before"),
+            F.sum("_n").over(user).alias("_total"),
+        )
+    )
+    ranked = p.withColumn("_rank", F.row_number().over(in_bucket)).withColumn("_prev", F.lag("_shown").over(in_bucket))
+    starts = (
+        ranked.join(buckets, ["userId", "_bucket"])
+        .where(~F.col("_shown").eqNullSafe(F.coalesce("_prev", "_carried")))
+        .withColumn("_at", F.col("_before") + F.col("_rank"))
+    )
+    by_start = user.orderBy("_at")
+    return starts.select(
+        int_or_null("userId").alias("user_id"),
+        F.row_number().over(by_start).alias("version"),
+        F.col("_shown.firstName").alias("first_name"),
+        F.col("_shown.lastName").alias("last_name"),
+        F.col("_shown.gender").alias("gender"),
+        F.col("_shown.level").alias("level"),
+        epoch_exact("ts").alias("valid_from"),
+        epoch_exact(F.lead("ts").over(by_start)).alias("valid_to"),
+        (F.coalesce(F.lead("_at").over(by_start), F.col("_total") + 1) - F.col("_at")).alias("plays"),
+    )
+
+
 def daily_active_users_approx(events: DataFrame, rsd: float | None = None) -> DataFrame:
     """Distinct non-empty users per UTC day, within 5% of the exact count.
 
@@ -320,6 +368,10 @@ def user_level_changes_job(spark: SparkSession, root: str) -> DataFrame:
     return user_level_changes(read_table(spark, root, "event_log"))
 
 
+def dim_users_history_job(spark: SparkSession, root: str) -> DataFrame:
+    return dim_users_history(read_table(spark, root, "event_log"))
+
+
 def session_gaps_job(spark: SparkSession, root: str) -> DataFrame:
     return session_gaps(read_table(spark, root, "event_log"))
 
@@ -378,6 +430,26 @@ def songs_insert_if_absent_job(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------- reference SQL (DuckDB)
 
+DIM_USERS_HISTORY_SQL = """
+WITH p AS (
+  SELECT *, (firstName, lastName, gender, level) AS shown,
+         row_number() OVER (PARTITION BY userId ORDER BY ts, sessionId, itemInSession, source_file, line_no) AS n
+  FROM event_log WHERE page = 'NextSong' AND userId <> ''
+), marked AS (
+  SELECT *, CASE WHEN n = 1 OR shown IS DISTINCT FROM lag(shown) OVER (PARTITION BY userId ORDER BY n)
+                 THEN 1 ELSE 0 END AS opens
+  FROM p
+), numbered AS (
+  SELECT *, sum(opens) OVER (PARTITION BY userId ORDER BY n) AS version FROM marked
+), versions AS (
+  SELECT userId, version, arg_min(shown, n) AS shown, min(ts) AS since, count(*) AS plays
+  FROM numbered GROUP BY userId, version
+)
+SELECT CAST(userId AS INT) AS user_id, CAST(version AS INT) AS version, shown[1] AS first_name, shown[2] AS last_name,
+       shown[3] AS gender, shown[4] AS level, epoch_ms(since) AS valid_from,
+       epoch_ms(lead(since) OVER (PARTITION BY userId ORDER BY version)) AS valid_to, plays
+FROM versions"""
+
 NEXT_SONG_EVENTS_SQL = "SELECT * FROM event_log WHERE page = 'NextSong'"
 
 EVENT_LOG_TYPED_SCAN_SQL = "SELECT * FROM event_log"

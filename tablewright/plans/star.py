@@ -21,6 +21,8 @@ Plays are the log events with ``page = 'NextSong'``.  Play order is
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,7 +40,7 @@ from tablewright.operators.ids import sequence_id
 from tablewright.operators.merge import first_per_key
 from tablewright.operators.relational import lookup_first, top_k
 from tablewright.session import scratch_path
-from tablewright.sources.tables import read_table
+from tablewright.sources.tables import EVENT_FIELDS_DDL, read_table
 
 PLAY_ORDER = ["ts", "sessionId", "itemInSession", "source_file", "line_no"]
 CATALOG_ORDER = ["source_file", "line_no"]
@@ -229,6 +231,48 @@ def stage_events(events: DataFrame, profile: str = "warehouse") -> Conformed:
     return conform(events, fields, ["source_file", "line_no"])
 
 
+#: Where each log field is found in a raw JSON log line, in log order.
+LOG_PATHS = [f"$.{field.split()[0]}" for field in EVENT_FIELDS_DDL.split(", ")]
+
+# Types that staged numbers must fit; other fields are text.
+_STAGED_NUMBERS = {
+    "itemInSession": "int", "length": "decimal(18,6)", "registration": "double", "sessionId": "int",
+    "status": "int", "ts": "bigint",
+}
+
+
+def stage_events_by_paths(lines: DataFrame, paths: list[str] = LOG_PATHS) -> Conformed:
+    """Warehouse staging of raw JSON log lines: the i-th path fills the i-th log field.
+
+    ``lines`` has ``source_file``, ``line_no`` and ``line``.  A path that finds nothing
+    gives null.  Rejected are lines that are not JSON (reason ``line``), values that
+    do not fit their column's type, and overlong text.
+    """
+    names = [field.split()[0] for field in EVENT_FIELDS_DDL.split(", ")]
+    if len(paths) != len(names):
+        raise ValueError(f"{len(names)} paths are needed, one per log field, not {len(paths)}")
+    values, misfits = [], [F.when(F.col("_json").isNull(), F.lit("line"))]
+    for name, path in zip(names, paths):
+        text = F.try_variant_get("_json", path, "string")
+        if name in _STAGED_NUMBERS:
+            fit = F.try_variant_get("_json", path, _STAGED_NUMBERS[name])
+            value = F.when(fit.isNotNull(), F.try_variant_get("_json", path, "double")) if name == "length" else fit
+        elif name == "userId":
+            text = F.nullif(text, F.lit(""))
+            fit = text.try_cast("int")
+            value = fit.cast("string")
+        else:
+            fit = value = text
+        values.append(value.alias(name))
+        staged_name = re.sub("([A-Z])", r"_\1", name).lower()
+        misfits.append(F.when(text.isNotNull() & fit.isNull(), F.lit(staged_name)))
+    parsed = lines.select("source_file", "line_no", F.try_parse_json("line").alias("_json"))
+    events = parsed.select("source_file", "line_no", *values, F.concat_ws(",", *misfits).alias("reason"))
+    staged = stage_events(events.where("reason = ''"), "warehouse")
+    misfit = events.where("reason != ''").select("source_file", "line_no", "reason")
+    return Conformed(staged.rows, staged.rejected.unionByName(misfit))
+
+
 def stage_songs(catalog: DataFrame, profile: str = "warehouse") -> Conformed:
     """Typed staging of every song record; titles over 256 characters are rejected.
 
