@@ -339,10 +339,10 @@ def fact_plays_keyed(events: DataFrame, catalog: DataFrame, start: int = 1) -> D
     return keyed_fact_rows(keyed_matches(events, catalog), start)
 
 
-def keyed_fact_rows(matched: DataFrame, start: int = 1) -> DataFrame:
-    """Number matched plays in play order from ``start`` and shape them as fact rows."""
+def keyed_fact_rows(matched: DataFrame, start: int = 1, in_order: bool = True) -> DataFrame:
+    """Number matched plays from ``start``, in play order or in any, and shape them as fact rows."""
     matched = matched.drop("artist", "song")
-    numbered = sequence_id(matched, "songplay_id", order_by=PLAY_ORDER, start=start)
+    numbered = sequence_id(matched, "songplay_id", order_by=PLAY_ORDER if in_order else None, start=start)
     return numbered.select(
         "songplay_id",
         epoch_exact("ts").alias("start_time"),

@@ -7,6 +7,7 @@ from tablewright.plans import arrivals, loads, star
 from tablewright.plans.playlog import session_gaps
 from tablewright.sources.tables import read_table
 from tablewright.streaming.arrivals import monthly_arrivals_stream, stored_month_counts
+from tablewright.streaming.star import incremental_star_load, load_catalog, read_incremental_star, star_report
 
 
 def test_month_in_parts_and_delivered_again(spark, data_dir, tmp_path):
@@ -75,3 +76,21 @@ def test_origin_trend_counts_missing_months(spark):
     fact = spark.createDataFrame(rows, "country_name string, i94port string, i94yr double, i94mon double")
     got = {(r.country_name, r.i94mon): (r.arrivals, r.change) for r in arrivals.arrivals_origin_trend(fact).collect()}
     assert got == {("A", 12.0): (3, None), ("A", 1.0): (5, 2), ("A", 3.0): (2, 2), (None, 2.0): (1, 1)}
+
+
+def test_stream_before_and_after_the_first_play(spark, data_dir, tmp_path):
+    root, landing, out = str(data_dir / "sf0.001"), f"{tmp_path}/landing", f"{tmp_path}/star"
+    catalog, events = read_table(spark, root, "song_catalog"), read_table(spark, root, "event_log")
+    load_catalog(spark, catalog, out)
+
+    def load(rows, name):
+        rows.write.parquet(f"{landing}/delivery={name}")
+        incremental_star_load(spark, landing, out, f"{out}/progress")
+        return {r.table: r.rows for r in star_report(read_incremental_star(spark, out)).collect()}
+
+    found = load(events.where("page != 'NextSong'"), "no-plays")
+    assert found["songs"] and (found["users"], found["time"], found["songplays"]) == (0, 0, 0)
+    expected = {r.table: r.rows for r in loads.load_star_keyed(spark, catalog, events, f"{tmp_path}/batch").collect()}
+    assert load(events.where("page = 'NextSong'").repartition(3), "plays") == expected
+    plays = read_incremental_star(spark, out)["songplays"]
+    assert plays.select("songplay_id").distinct().count() == plays.count()
