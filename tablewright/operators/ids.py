@@ -1,4 +1,4 @@
-"""Consecutive surrogate ids without a single-partition window.
+"""Consecutive surrogate ids and running sums without a single-partition window.
 
 ``row_number()`` over an unpartitioned window moves every row into one task.
 Instead, rows are (optionally) range-partitioned and sorted by the order
@@ -49,3 +49,20 @@ def sequence_id(
     ).cast("bigint")
     cols = [c for c in tagged.columns if not c.startswith("_seq_")]
     return numbered.select(ident.alias(name), *cols)
+
+
+def running_sums(df: DataFrame, columns: list[str], order_by: str) -> DataFrame:
+    """Replace ``columns`` by their sums over all rows up to and including each, in order of a unique column.
+
+    Sums run within range partitions; what comes before a partition is added from
+    a table with one row per partition.
+    """
+    ranged = materialize(df.repartitionByRange(order_by).withColumn("_part", F.spark_partition_id()))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    upto = Window.partitionBy("_part").orderBy(order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = ranged.groupBy("_part").agg(*[F.sum(c).alias(c) for c in columns])
+    offsets = totals.select("_part", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_before_{c}") for c in columns])
+    # One row per partition: bounded by the partition count.
+    joined = ranged.join(F.broadcast(offsets), "_part")
+    sums = {c: F.sum(c).over(upto) + F.col(f"_before_{c}") for c in columns}
+    return joined.select(*[sums[c].alias(c) if c in sums else F.col(c) for c in df.columns])

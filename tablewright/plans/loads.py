@@ -14,7 +14,7 @@ Spark cannot overwrite a path it is still reading.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.time import epoch_exact
@@ -26,6 +26,7 @@ from tablewright.operators.checks import (
     raise_on_failure,
 )
 from tablewright.operators.conform import store_rejected
+from tablewright.operators.ids import running_sums
 from tablewright.operators.sinks import (
     create_table,
     load_append,
@@ -115,7 +116,7 @@ def load_star_keyed(spark: SparkSession, catalog: DataFrame, events: DataFrame,
         start = 1 if top is None else top + 1
     songs_back = spark.read.schema(KEYED_SCHEMAS["songs"]).parquet(paths["songs"])
     artists_back = spark.read.schema(KEYED_SCHEMAS["artists"]).parquet(paths["artists"])
-    fact = star.keyed_fact_rows(star.keyed_matches_dims(events, songs_back, artists_back), start)
+    fact = star.fact_plays_keyed_dims(events, songs_back, artists_back, start)
     fact.write.mode("append").parquet(paths["songplays"])
     return _counts(spark, {t: (paths[t], KEYED_SCHEMAS[t]) for t in STAR_TABLES})
 
@@ -295,7 +296,7 @@ def upsert_replay_by_file(events: DataFrame) -> DataFrame:
     Keyed merges only ever add keys, so after file f the users and time tables
     hold the keys first seen in files up to f, and songplays every play up to f.
     Counting each key once at its first file and taking running sums over the
-    (small) per-file table gives every step without replaying the load.
+    per-file table gives every step without replaying the load.
     """
     p = plays(events)
     files = events.select("source_file").distinct()
@@ -311,13 +312,9 @@ def upsert_replay_by_file(events: DataFrame) -> DataFrame:
     per_file = files.join(users, "source_file", "left").join(times, "source_file", "left").join(
         facts, "source_file", "left"
     ).na.fill(0, ["_users", "_time", "_plays"])
-    # One row per log file: a small table, so one ordered window over it is cheap.
-    upto = Window.orderBy("source_file").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return per_file.select(
-        "source_file",
-        F.sum("_users").over(upto).cast("bigint").alias("users"),
-        F.sum("_time").over(upto).cast("bigint").alias("time"),
-        F.sum("_plays").over(upto).cast("bigint").alias("songplays"),
+    sums = running_sums(per_file, ["_users", "_time", "_plays"], "source_file")
+    return sums.select(
+        "source_file", F.col("_users").alias("users"), F.col("_time").alias("time"), F.col("_plays").alias("songplays")
     )
 
 

@@ -320,12 +320,20 @@ def keyed_matches(events: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def keyed_matches_dims(events: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
     """:func:`keyed_matches` against stored keyed song and artist dimensions."""
-    p = plays(events).select(
+    return _look_songs_up(_play_rows(events), songs, artists)
+
+
+def _play_rows(events: DataFrame) -> DataFrame:
+    """Plays with the columns that the keyed fact and its song lookup need."""
+    return plays(events).select(
         *PLAY_ORDER, "userId", "level", "location", "userAgent", "artist", "song",
         exact_decimal("length").alias("_length"),
     )
+
+
+def _look_songs_up(rows: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
     return lookup_first(
-        p,
+        rows,
         _song_match_keys(songs, artists),
         ["song", "_length", "artist"],
         ["title", "duration", "name"],
@@ -336,14 +344,20 @@ def keyed_matches_dims(events: DataFrame, songs: DataFrame, artists: DataFrame)
 
 def fact_plays_keyed(events: DataFrame, catalog: DataFrame, start: int = 1) -> DataFrame:
     """One fact row per play, ids ``start``.. in play order, at most one matched song."""
-    return keyed_fact_rows(keyed_matches(events, catalog), start)
+    return fact_plays_keyed_dims(events, dim_songs_first(catalog), dim_artists_first(catalog), start)
+
 
+def fact_plays_keyed_dims(
+    events: DataFrame, songs: DataFrame, artists: DataFrame, start: int = 1, in_order: bool = True
+) -> DataFrame:
+    """:func:`fact_plays_keyed` against stored keyed dimensions, numbered in play order or in any.
 
-def keyed_fact_rows(matched: DataFrame, start: int = 1, in_order: bool = True) -> DataFrame:
-    """Number matched plays from ``start``, in play order or in any, and shape them as fact rows."""
-    matched = matched.drop("artist", "song")
-    numbered = sequence_id(matched, "songplay_id", order_by=PLAY_ORDER if in_order else None, start=start)
-    return numbered.select(
+    Plays are numbered before songs are looked up, so the sampling pass that finds
+    the ranges of the order reads the log alone and not the join.
+    """
+    order = PLAY_ORDER if in_order else None
+    numbered = sequence_id(_play_rows(events), "songplay_id", order_by=order, start=start)
+    return _look_songs_up(numbered, songs, artists).select(
         "songplay_id",
         epoch_exact("ts").alias("start_time"),
         int_or_null("userId").alias("user_id"),
