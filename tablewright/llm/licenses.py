@@ -1,16 +1,16 @@
-"""License notices in documents: known phrases, and lines that contain a template.
-
-A line contains a template if it has at least ``CONTAINMENT`` of the template's
-distinct words.  The join is exact.  Template words are ordered by the number of
-documents they occur in, rarest first; a line that misses all of the first few
-cannot reach the threshold, so only the others are looked at.  Of those, lines with
-too few words, or whose first shared word comes too late in the order, are left out
-before words are compared.
+"""License notices in documents: known phrases, and blocks of words that contain a template.
+
+A block is a row of words half as long again as the template, across line breaks,
+since notices are wrapped and indented in many ways.  It contains the template if it
+has at least ``CONTAINMENT`` of its distinct words.  The join is exact.  Template
+words are ordered by the number of documents they occur in, rarest first; a text that
+misses all of the first few cannot reach the threshold, so only the others are looked
+at, and of those only texts that have enough of the template's words at all.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from math import ceil
 
 import pandas as pd
@@ -35,38 +35,53 @@ TEMPLATES = (
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
 )
 
-Index = dict[bytes, list[tuple[int, int, frozenset[bytes], str]]]
+Index = dict[bytes, list[tuple[str, int, int, frozenset[bytes]]]]
 
 
 def template_index(templates, frequency: dict[bytes, int], threshold: float) -> Index:
-    """Templates under each of the rare words one of which a line must have.
+    """Templates under each of the rare words one of which a text must have.
 
-    Entries are the word's place in the order, the words that a line must share,
-    the template's words and its label.
+    Entries are the template's label, the words that a block must share, the
+    length of a block and the template's distinct words.
     """
     index: Index = defaultdict(list)
     for label, text in templates:
-        words = sorted(set(bare_words(text.encode())), key=lambda w: (frequency.get(w, 0), w))
+        row = bare_words(text.encode())
+        words = sorted(set(row), key=lambda w: (frequency.get(w, 0), w))
         need = ceil(threshold * len(words) - 1e-9)
-        for place, word in enumerate(words[: len(words) - need + 1]):
-            index[word].append((place, need, frozenset(words), label))
+        for word in words[: len(words) - need + 1]:
+            index[word].append((label, need, len(row) * 3 // 2, frozenset(words)))
     return dict(index)
 
 
-def contained_templates(raw: bytes, words: list[bytes], index: Index) -> dict[str, float]:
-    """Labels of the templates that some line of the text contains, with the largest share found."""
+def most_shared(words: list[bytes], length: int, template: frozenset[bytes]) -> int:
+    """The most distinct words of the template that stand within ``length`` words of the text."""
+    places = [i for i, word in enumerate(words) if word in template]
+    inside: Counter[bytes] = Counter()
+    most = first = 0
+    for place in places:
+        inside[words[place]] += 1
+        while places[first] <= place - length:
+            gone = words[places[first]]
+            inside[gone] -= 1
+            if not inside[gone]:
+                del inside[gone]
+            first += 1
+        most = max(most, len(inside))
+    return most
+
+
+def contained_templates(words: list[bytes], index: Index) -> dict[str, float]:
+    """Labels of the templates that some block of the text contains, with the largest share found."""
     found: dict[str, float] = {}
     if index.keys().isdisjoint(words):
         return found
-    for line in raw.split(b"\n"):
-        block = set(bare_words(line))
-        for word in index.keys() & block:
-            for place, need, template, label in index[word]:
-                if len(block) < need or len(template) - place < need:
-                    continue
-                shared = len(template & block)
-                if shared >= need:
-                    found[label] = max(found.get(label, 0.0), shared / len(template))
+    distinct = set(words)
+    for label, need, length, template in {entry for word in index.keys() & distinct for entry in index[word]}:
+        if len(template & distinct) >= need:
+            shared = most_shared(words, length, template)
+            if shared >= need:
+                found[label] = max(found.get(label, 0.0), shared / len(template))
     return found
 
 
@@ -97,7 +112,7 @@ def scan_licenses(documents: DataFrame, templates=TEMPLATES, threshold: float =
             places = {label: phrase_places(words, phrase) for label, phrase in phrases.items()}
             base = sorted(label for label, found in places.items() if found)
             starts = [i for found in places.values() for i in found]
-            shares = contained_templates(raw or b"", words, index)
+            shares = contained_templates(words, index)
             labels = sorted({*base, *shares})
             score = 1.0 if base else max(shares.values(), default=0.0)
             ends = (min(starts), max(starts)) if starts else (None, None)

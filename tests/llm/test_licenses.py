@@ -13,10 +13,11 @@ def slow(text):
     starts = sorted(i for p in places.values() for i in p)
     base = {k for k, p in places.items() if p}
     shares = {}
-    for line in (text or "").split("\n"):
-        for label, template in TEMPLATES:
-            template = set(word_list(template))
-            share = len(template & set(word_list(line))) / len(template)
+    for label, template in TEMPLATES:
+        length = len(word_list(template)) * 3 // 2
+        template = set(word_list(template))
+        for i in range(len(found) if len(template & set(found)) >= 0.9 * len(template) else 0):
+            share = len(template & set(found[i : i + length])) / len(template)
             if share >= 0.9:
                 shares[label] = max(share, shares.get(label, 0))
     score = 1.0 if base else max(shares.values(), default=0.0)
@@ -37,3 +38,16 @@ def test_equals_slow_version(spark):
     names = ["n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"]
     assert [tuple(r) for r in scan_licenses(docs).orderBy("doc_id").select(names).collect()] == [slow(t) for t in texts]
     assert scan_licenses(docs.limit(0)).collect() == []
+
+
+def labels(spark, *texts):
+    return [r.labels for r in scan_licenses(documents(spark, list(texts))).orderBy("doc_id").collect()]
+
+
+def test_wrapped_notices(spark):
+    mit = """ * Permission is hereby granted, free of charge, to any person obtaining a copy
+ * of this software and associated documentation files (the "Software"), to deal"""
+    bsd = """# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions are met:"""
+    scattered = mit.replace(" ", " other words between ")
+    assert labels(spark, mit, bsd, scattered) == ["mit", "bsd", ""]
