@@ -2,7 +2,8 @@
 
 A block is a row of words half as long again as the template, across line breaks,
 since notices are wrapped and indented in many ways.  It contains the template if it
-has at least ``CONTAINMENT`` of its distinct words.  The join is exact.  Template
+has at least ``CONTAINMENT`` of its distinct words, among them the license's name and
+version where these tell licenses apart.  The join is exact.  Template
 words are ordered by the number of documents they occur in, rarest first; a text that
 misses all of the first few cannot reach the threshold, so only the others are looked
 at, and of those only texts that have enough of the template's words at all.
@@ -24,17 +25,70 @@ CONTAINMENT = 0.9
 #: Phrases that name a license wherever their words stand in a row.
 PHRASES = {"mit": "under the mit license", "apache-2": "apache license version 2", "cc-by-nc": "cc by nc"}
 
-#: Usual notices, as ``(label, text)``.
+#: Notices and file headers that the licenses themselves recommend, as ``(label, text)``.
+#: ``gpl``, ``lgpl`` and ``agpl`` stand for any version.
 TEMPLATES = (
-    ("mit", "Released under the MIT License."),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("apache-2", "Licensed under the Apache License, Version 2.0."),
-    ("gpl-3", "This work is licensed under the GNU General Public License, version 3."),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0."),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("apache-2", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."),
+    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
+    ("gpl-2", "GNU General Public License as published by the Free Software Foundation; either version 2 of the License"),
+    ("gpl-2", "GNU General Public License, version 2"),
+    ("gpl-3", "GNU General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("gpl-3", "GNU General Public License, version 3"),
+    ("lgpl", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License"),
+    ("agpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License"),
+    ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("epl-2", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
+    ("boost", "Distributed under the Boost Software License, Version 1.0."),
+    ("zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software."),
+    ("unlicense", "This is free and unencumbered software released into the public domain."),
+    ("cc0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+    ("cc-by", "Licensed under Creative Commons Attribution"),
+    ("cc-by-sa", "Licensed under Creative Commons Attribution-ShareAlike"),
+    ("cc-by-nc", "Licensed under Creative Commons Attribution-NonCommercial"),
+    ("cc-by-nd", "Licensed under Creative Commons Attribution-NoDerivatives"),
+    ("cc-by-nc-sa", "Licensed under Creative Commons Attribution-NonCommercial-ShareAlike"),
+    ("cc-by-nc-nd", "Licensed under Creative Commons Attribution-NonCommercial-NoDerivatives"),
 )
 
+#: Names of licenses whose notices differ in little else.  Each counts as one word.
+NAMES = {
+    "gnu general public license": "gnu-gpl",
+    "gnu gpl": "gnu-gpl",
+    "gnu lesser general public license": "gnu-lgpl",
+    "gnu library general public license": "gnu-lgpl",
+    "gnu affero general public license": "gnu-agpl",
+    "creative commons attribution": "cc-by",
+    "creative commons attribution sharealike": "cc-by-sa",
+    "creative commons attribution share alike": "cc-by-sa",
+    "creative commons attribution noncommercial": "cc-by-nc",
+    "creative commons attribution noderivatives": "cc-by-nd",
+    "creative commons attribution noderivs": "cc-by-nd",
+    "creative commons attribution noncommercial sharealike": "cc-by-nc-sa",
+    "creative commons attribution noncommercial share alike": "cc-by-nc-sa",
+    "creative commons attribution noncommercial noderivatives": "cc-by-nc-nd",
+    "creative commons attribution noncommercial noderivs": "cc-by-nc-nd",
+    **{f"cc {kind}": f"cc-{kind.replace(' ', '-')}" for kind in ("by", "by sa", "by nc", "by nd", "by nc sa", "by nc nd")},
+}
+_NAMES = sorted(((name.encode().split(), word.encode()) for name, word in NAMES.items()), key=lambda n: -len(n[0]))
+_FIRST = frozenset(name[0] for name, _ in _NAMES)
+
+
+def with_names(words: list[bytes]) -> list[bytes]:
+    """The words with each of ``NAMES`` as one word; the longest name counts."""
+    if _FIRST.isdisjoint(words):
+        return words
+    merged, i = [], 0
+    while i < len(words):
+        names = _NAMES if words[i] in _FIRST else ()
+        size, word = next(((len(n), w) for n, w in names if words[i : i + len(n)] == n), (1, words[i]))
+        merged.append(word)
+        i += size
+    return merged
+
+
 Index = dict[bytes, list[tuple[str, int, int, frozenset[bytes]]]]
 
 
@@ -46,7 +100,7 @@ def template_index(templates, frequency: dict[bytes, int], threshold: float) ->
     """
     index: Index = defaultdict(list)
     for label, text in templates:
-        row = bare_words(text.encode())
+        row = with_names(bare_words(text.encode()))
         words = sorted(set(row), key=lambda w: (frequency.get(w, 0), w))
         need = ceil(threshold * len(words) - 1e-9)
         for word in words[: len(words) - need + 1]:
@@ -55,7 +109,11 @@ def template_index(templates, frequency: dict[bytes, int], threshold: float) ->
 
 
 def most_shared(words: list[bytes], length: int, template: frozenset[bytes]) -> int:
-    """The most distinct words of the template that stand within ``length`` words of the text."""
+    """The most distinct words of the template that stand within ``length`` words of the text.
+
+    Names and numbers of the template must be among them.
+    """
+    telling = {word for word in template if b"-" in word or word.isdigit()}
     places = [i for i, word in enumerate(words) if word in template]
     inside: Counter[bytes] = Counter()
     most = first = 0
@@ -67,13 +125,15 @@ def most_shared(words: list[bytes], length: int, template: frozenset[bytes]) ->
             if not inside[gone]:
                 del inside[gone]
             first += 1
-        most = max(most, len(inside))
+        if len(inside) > most and telling <= inside.keys():
+            most = len(inside)
     return most
 
 
 def contained_templates(words: list[bytes], index: Index) -> dict[str, float]:
     """Labels of the templates that some block of the text contains, with the largest share found."""
     found: dict[str, float] = {}
+    words = with_names(words)
     if index.keys().isdisjoint(words):
         return found
     distinct = set(words)

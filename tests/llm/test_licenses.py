@@ -2,24 +2,33 @@ import random
 
 from pyspark.sql import functions as F
 
-from tablewright.llm.licenses import PHRASES, TEMPLATES, scan_licenses
+from tablewright.llm.licenses import NAMES, PHRASES, TEMPLATES, scan_licenses
 from tests.llm.corpus import ODD_TEXTS, documents
 from tests.llm.test_decontaminate import word_list
 
 
+def merged(text):
+    text = f" {'  '.join(word_list(text))} "
+    for name in sorted(NAMES, key=len, reverse=True):
+        text = text.replace(f" {'  '.join(name.split())} ", f" {NAMES[name]} ")
+    return text.split()
+
+
 def slow(text):
     found = word_list(text)
     places = {k: [i for i in range(len(found)) if found[i : i + len(p.split())] == p.split()] for k, p in PHRASES.items()}
     starts = sorted(i for p in places.values() for i in p)
     base = {k for k, p in places.items() if p}
     shares = {}
+    row = merged(text)
     for label, template in TEMPLATES:
-        length = len(word_list(template)) * 3 // 2
-        template = set(word_list(template))
-        for i in range(len(found) if len(template & set(found)) >= 0.9 * len(template) else 0):
-            share = len(template & set(found[i : i + length])) / len(template)
-            if share >= 0.9:
-                shares[label] = max(share, shares.get(label, 0))
+        length = len(merged(template)) * 3 // 2
+        template = set(merged(template))
+        telling = {w for w in template if "-" in w or w.isdigit()}
+        for i in range(len(row) if len(template & set(row)) >= 0.9 * len(template) else 0):
+            block = template & set(row[i : i + length])
+            if len(block) >= 0.9 * len(template) and telling <= block:
+                shares[label] = max(len(block) / len(template), shares.get(label, 0))
     score = 1.0 if base else max(shares.values(), default=0.0)
     ends = (starts[0], starts[-1]) if starts else (None, None)
     return len(found), len(starts), *ends, ",".join(sorted(base)), ",".join(sorted(base | set(shares))), score
@@ -51,3 +60,30 @@ def test_wrapped_notices(spark):
 # modification, are permitted provided that the following conditions are met:"""
     scattered = mit.replace(" ", " other words between ")
     assert labels(spark, mit, bsd, scattered) == ["mit", "bsd", ""]
+
+
+def test_usual_file_headers(spark):
+    gnu = """This {} is free software: you can redistribute it and/or modify
+    it under the terms of the GNU {} License as published by
+    the Free Software Foundation, either version {} of the License, or
+    (at your option) any later version."""
+    mpl = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this file"""
+    isc = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""
+    texts = {
+        gnu.format("program", "General Public", 3): "gpl,gpl-3",
+        gnu.format("program", "General Public", 2): "gpl,gpl-2",
+        gnu.format("library", "Lesser General Public", 3): "lgpl",
+        gnu.format("program", "Lesser General Public", 3): "lgpl",
+        gnu.format("program", "Affero General Public", 3): "agpl",
+        mpl: "mpl-2",
+        isc: "isc",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "cc-by-sa",
+        "This work is licensed under the Creative Commons Attribution 4.0 International License.": "cc-by",
+        "Licensed under CC BY-SA 4.0": "cc-by-sa",
+        "This work is licensed under the GNU General Public License, version 3.": "gpl-3",
+        "a free program under the terms of its author": "",
+    }
+    assert labels(spark, *texts) == list(texts.values())
