@@ -8,12 +8,18 @@ of its domain, a busy one with its own.
 
 The text model is fitted on a bounded sample of labelled texts.  Everything about
 declarations and addresses is aggregated over all rows.
+
+A text can also be in none of the languages.  How well texts of the *other* languages
+score in a language shows what a foreign text looks like there.  A text most of which
+looks foreign in every language has no evidence and stays undetermined, whatever its
+markup and address say.  It is judged by passages, as a page may mix languages.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -31,20 +37,53 @@ SAMPLE_DOCUMENTS = 20_000
 #: Pages that the level above counts for, when a host, domain or suffix is smoothed.
 PRIOR_PAGES = 5.0
 
+#: Where a language begins, on the way from the score of foreign texts (0) to that of its own (1).
+OWN_SHARE = 1 / 3
+#: Trigrams of a passage.
+PASSAGE = 100
+
 _BUCKETS = 1 << 16
 
 
 def trigram_buckets(raw: bytes | None) -> np.ndarray:
-    """Hashed byte trigrams of a text's bare words, each with a space around it."""
+    """Hashed byte trigrams of a text's bare words, each with a space around it.
+
+    Those with digits are left out: numbers and tokens are in no language.
+    """
     words = bare_words(raw)
     if not words:
         return np.empty(0, np.uint32)
     codes = np.frombuffer(b" %s " % b" ".join(words), np.uint8).astype(np.uint32)
-    return (((codes[:-2] << 16) | (codes[1:-1] << 8) | codes[2:]) * np.uint32(2654435761)) >> np.uint32(16)
+    digit = (codes >= 48) & (codes <= 57)
+    codes = ((codes[:-2] << 16) | (codes[1:-1] << 8) | codes[2:])[~(digit[:-2] | digit[1:-1] | digit[2:])]
+    return (codes * np.uint32(2654435761)) >> np.uint32(16)
+
+
+class TextModel(NamedTuple):
+    """Per language: log-likelihood of each trigram bucket, the least mean of a passage, and the spread of single trigrams."""
+
+    logs: np.ndarray
+    least: np.ndarray
+    spread: np.ndarray
 
 
-def fit_text_model(documents: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> np.ndarray:
-    """Log-likelihood of each trigram bucket in each of ``LANGUAGES``, from labelled documents.
+def _model(counts: np.ndarray) -> TextModel:
+    """The model for the number of trigrams per bucket and language."""
+    smooth = counts + 1.0
+    logs = np.log(smooth / smooth.sum(axis=0))
+    known = counts.sum(axis=0) > 0
+    shares = counts / np.maximum(counts.sum(axis=0), 1)
+    means = shares.T @ logs  # texts of the row's language in the column's
+    own = means.diagonal().copy()
+    means[~known] = -np.log(_BUCKETS)
+    np.fill_diagonal(means, -np.log(_BUCKETS))
+    foreign = means.max(axis=0)
+    least = np.where(known, foreign + OWN_SHARE * (own - foreign), np.inf)
+    return TextModel(logs.astype(np.float32), least, np.sqrt((shares * (logs - own) ** 2).sum(axis=0)))
+
+
+def fit_text_model(documents: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> TextModel:
+    """Model of byte trigrams in each of ``LANGUAGES``, from labelled documents.
 
     Of documents with ``text`` and ``lang``, about ``sample`` are taken by the
     hash of their text.  Other languages and null texts are left out.
@@ -64,14 +103,26 @@ def fit_text_model(documents: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> np.n
     counts = chosen.select("lang", as_bytes(F.col("text")).alias("raw")).mapInPandas(
         count, "lang int, bucket int, n bigint"
     )
-    total = np.ones((_BUCKETS, len(LANGUAGES)))
+    total = np.zeros((_BUCKETS, len(LANGUAGES)))
     rows = counts.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()  # a row per language and bucket
     total[rows["bucket"], rows["lang"]] += rows["n"]
-    return np.log(total / total.sum(axis=0)).astype(np.float32)
+    return _model(total)
+
+
+def in_known_language(logs: np.ndarray, model: TextModel) -> bool:
+    """Whether at least half of a text is in some of ``LANGUAGES``, from the log-likelihoods of its trigrams.
+
+    Short passages vary more, so each may miss the least mean by two standard errors.
+    """
+    starts = np.arange(0, len(logs), PASSAGE)
+    sizes = np.diff(starts, append=len(logs))
+    means = np.add.reduceat(logs, starts, axis=0) / sizes[:, None]
+    inside = (means + 2 * model.spread / np.sqrt(sizes / 3)[:, None] >= model.least).any(axis=1)
+    return 2 * sizes[inside].sum() >= len(logs)
 
 
-def text_evidence(text: Column, model: np.ndarray) -> Column:
-    """Log-likelihood of a text in each of ``LANGUAGES``; null for a text without words.
+def text_evidence(text: Column, model: TextModel) -> Column:
+    """Log-likelihood of a text in each of ``LANGUAGES``; null for a text without words or in none of them.
 
     Neighbouring trigrams share two of their three bytes, so a text counts a third.
     """
@@ -80,8 +131,9 @@ def text_evidence(text: Column, model: np.ndarray) -> Column:
     def likelihood(texts: pd.Series) -> pd.Series:
         rows = []
         for raw in texts:
-            buckets = trigram_buckets(raw)
-            rows.append(model[buckets].sum(axis=0, dtype=np.float64) / 3 if len(buckets) else None)
+            logs = model.logs[trigram_buckets(raw)]
+            known = len(logs) and in_known_language(logs, model)
+            rows.append(logs.sum(axis=0, dtype=np.float64) / 3 if known else None)
         return pd.Series(rows)
 
     return likelihood(as_bytes(text))
@@ -153,7 +205,7 @@ def host_priors(pages: DataFrame) -> DataFrame:
 
 
 def fused(evidence: Column, declared: Column, prior: Column, declarations: dict[str, list[float]]) -> Column:
-    """Probability of each of ``LANGUAGES``; null for a text without words."""
+    """Probability of each of ``LANGUAGES``; nulls for a text without evidence."""
     kind = _declaration(declared)
     told = reduce(
         lambda otherwise, item: F.when(kind == item[0], F.array(*map(F.lit, item[1]))).otherwise(otherwise),
@@ -174,7 +226,7 @@ def identified_documents(documents: DataFrame, least: float = 0.5) -> DataFrame:
     """Documents whose language is found with probability ``least`` or more, with ``lang`` set to it.
 
     A document's ``lang`` is what it declares, its ``source`` is its host.
-    Documents without words are rejected.  Texts are not shuffled unless there are
+    Documents without words, or in none of ``LANGUAGES``, are rejected.  Texts are not shuffled unless there are
     very many sources.
     """
     evidence = text_evidence(F.col("text"), fit_text_model(documents))

@@ -20,6 +20,16 @@ def sentence(rng, lang, n=30):
     return " ".join(rng.choices(VOCABULARY[lang], k=n))
 
 
+#: Texts in none of the languages; the last one is made-up random text.
+FOREIGN = [
+    "La mattina dopo il treno arrivava alla stazione con due ore di ritardo e nessuno sapeva spiegare il motivo.",
+    "На следующее утро поезд прибыл на станцию с двухчасовым опозданием, и никто не знал почему.",
+    "Następnego ranka pociąg przyjechał na stację z dwugodzinnym opóźnieniem i nikt nie wiedział dlaczego.",
+    "翌朝、列車は二時間遅れで駅に到着し、誰もその理由を説明できなかった。",
+    "xq7 zkfw pqzj vvkx 9jwq hgtz bnmq wrtp lkjh zxcv qwrt",
+]
+
+
 def corpus(spark, rng, n=40):
     langs = [lang for lang in LANGUAGES for _ in range(n)]
     docs = documents(spark, [sentence(rng, lang) for lang in langs])
@@ -40,6 +50,13 @@ def test_documents_get_their_language(spark):
     assert identified_documents(docs.limit(0)).collect() == []
 
 
+def test_texts_in_other_languages_are_rejected(spark):
+    docs = corpus(spark, random.Random(9))
+    foreign = documents(spark, FOREIGN, ids=list(range(1000, 1000 + len(FOREIGN))))
+    got = {r.doc_id for r in identified_documents(docs.unionByName(foreign.withColumn("lang", F.lit("it")))).collect()}
+    assert got == set(range(160))
+
+
 def test_pages(spark, tmp_path):
     rng = random.Random(7)
     corpus(spark, rng).write.parquet(f"{tmp_path}/documents.parquet")
@@ -49,10 +66,12 @@ def test_pages(spark, tmp_path):
     ]
     # no word of its own in the text: host and declaration do not make up for it
     rows += [(100, "http://www.de.example.org/", "<html lang=de></html>"), (101, None, None), (None, "no address", "<p>der die das")]
+    rows += [(200 + i, "http://www.es.example.org/", f"<html lang=es><p>{text}</html>") for i, text in enumerate(FOREIGN)]
     spark.createDataFrame(rows, "page_id int, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
     got = {r.page_id: r for r in page_languages_job(spark, str(tmp_path)).collect()}
     assert len(got) == len(rows)
     assert all(got[i].lang == LANGUAGES[i % 4] == got[i].declared.lower()[:2] for i in range(40))
+    assert {got[200 + i].lang for i in range(len(FOREIGN))} == {"und"}
     assert got[100].lang == got[101].lang == "und" and got[None].lang == "de"
 
 
