@@ -1,7 +1,7 @@
 """Personal data replaced by keyed surrogates of the same type and format.
 
-Detected entities are e-mail addresses, IPv4 addresses, telephone, card and
-social-security numbers, access tokens, and people named after a form of address.
+Detected entities are e-mail addresses, IPv4 addresses, telephone numbers (national
+ones as written in English, French, German and Spanish), card and social-security numbers, access tokens, and people named after a form of address.
 A surrogate is a keyed hash of what the entity *is* (its canonical form: digits of
 a number, lower case of an address), written the way it was *mentioned* (spaces,
 brackets, capitals, script).  One entity thus has one surrogate everywhere, and
@@ -24,14 +24,38 @@ from tablewright.session import materialize
 _TITLES = {"m": ["Mr", "Herr", "Señor", "Monsieur", "Господин", "Κύριος"], "f": ["Mrs", "Ms", "Miss", "Frau", "Señora", "Madame", "Госпожа", "Κυρία"]}
 _TITLE = r"(?:" + "|".join(_TITLES["m"] + _TITLES["f"]) + r")\.? "
 
+# The last part of a number: one long group, perhaps with an extension, or several short ones.
+_LOCAL = r"(?:\d{5,8}(?:-\d{1,5})?|\d{2,4}(?:[ -]\d{2,5}){1,3})"
+_PHONE_END = r"(?![\d\p{L}]|[.,/-]\d)"
+# Forms of known length come first, so that a number that follows is not taken for a part.
+_INTERNATIONAL = [
+    r"(?:1[ .-]?\d{3}|\d{1,3}[ .-]?\(\d{3}\))[ .-]?\d{3}[ .-]?\d{4}(?!\d)",
+    r"33[ .-]?(?:\(0\) ?)?\d(?:[ .-]?\d{2}){4}(?!\d)",
+    r"34(?:[ .-]?\d){9}(?!\d)",
+    r"\d{1,3}[ .-]?(?:\(\d{1,5}\) ?(?:\d{1,5}[ ./-]{1,3})?|\d{1,5}[ ./-]{1,3})" + _LOCAL + _PHONE_END,
+    r"\d{1,3}[ .-]?\d{6,12}(?!\d)",
+    r"\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,3}(?!\d)",
+]
+_NATIONAL = [
+    r"(?:1[ .-])?(?:\([2-9]\d{2}\) ?|[2-9]\d{2}[ .-])\d{3}[ .-]\d{4}",  # North America
+    r"0[1-9](?:\d{8}|(?: \d{2}){4}|(?:\.\d{2}){4}|(?:-\d{2}){4})",  # France
+    r"[6-9]\d{2}(?:(?:[ -]\d{3}){2}|(?:[ -]\d{2}){3})|[89]\d[ -]\d{3}(?:[ -]\d{2}){2}",  # Spain
+    r"(?:\(0[1-9]\d{1,4}\)[ /-]{0,3}|0[1-9]\d{1,4}(?: ?[/-] ?| ))" + _LOCAL,  # Germany, United Kingdom
+    r"0[1-9]\d{8,10}",
+]
+_PHONE = (
+    r"(?:\+(?:" + "|".join(_INTERNATIONAL) + r")"
+    r"|(?=[(\d])(?<![\p{L}\d_+])(?<!\d[.,/-])(?:" + "|".join(_NATIONAL) + ")" + _PHONE_END + ")"
+)
+
 #: Each type's pattern, in the order in which they are tried.
 PATTERNS = {
     "email": r"(?<![\p{L}\w.%+-])[\p{L}\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "token": r"(?<![0-9A-Za-z])(?=[A-Za-z_-]*\d)(?:[0-9a-f]{32,}|[0-9A-F]{32,}|(?:sk-|ghp_|AKIA)[0-9A-Za-z]{16,})(?![0-9A-Za-z])",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
-    "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,3}(?!\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "card": r"(?<!\d)(?:\d{4}(?:[ -]\d{4}){3}|\d{13,19})(?!\d)",
+    "phone": _PHONE,
     "person": r"(?=\p{Lu})\b" + _TITLE + r"\p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+)?",
 }
 # No entity starts between two letters, which is where most characters of a text are.
@@ -48,9 +72,10 @@ def _kind(mention: Column) -> Column:
         F.when(mention.contains("@"), "email")
         .when(mention.startswith("+"), "phone")
         .when(mention.rlike(r"^\p{Lu}\p{L}+\.? \p{Lu}"), "person")
-        .when(mention.rlike(r"^[\d.]+\.[\d.]+$"), "ip")
+        .when(mention.rlike(r"^\d{1,3}(?:\.\d{1,3}){3}$"), "ip")
         .when(mention.rlike(r"^\d{3}-\d{2}-\d{4}$"), "ssn")
-        .when(mention.rlike(r"^[\d -]{13,19}$"), "card")
+        .when(mention.rlike(r"^(?:\d[ -]?){13,19}$"), "card")
+        .when(mention.rlike(r"^[\d ()./-]{7,25}$"), "phone")
         .otherwise("token")
     )
 
