@@ -4,7 +4,7 @@ import corpus_pipeline
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.llm import decontaminate, language, licenses, mixing, quality, rules, simhash, surrogates, urls, warc
+from tablewright.llm import decontaminate, language, licenses, mixing, quality, repeats, rules, simhash, surrogates, urls, warc
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents
 
 LABELS = "doc_id bigint, quality int, toxic int"
@@ -25,6 +25,7 @@ JOBS = {
     "licenses": licenses.license_scan_job,
     "contamination": decontaminate.contamination_job,
     "urls": urls.url_verdicts_job,
+    "repeats": repeats.repeated_text_job,
 }
 
 
