@@ -19,15 +19,17 @@ that half the corpus repeats thus costs its group one entry for each of these st
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.text import as_bytes, read_table
+from tablewright.session import materialize
 
 #: Suffixes in one group, on average.
 GROUP_SUFFIXES = 2_000_000
@@ -37,7 +39,7 @@ _NO_ID = (1 << 63) - 1
 _BASE = 0x9E3779B97F4A7C15  # any odd number
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
-_PACKED = "part int, docs binary, sizes binary, starts binary, hashes binary"
+_PLACES = "stretch bigint, docs binary, sizes binary, starts binary"
 
 
 class _Symbols(dict):
@@ -81,30 +83,32 @@ def later_leaves(hashes: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> np
     return later
 
 
-def _pack(part: int, docs: np.ndarray, starts: np.ndarray, hashes: np.ndarray | None) -> tuple:
-    """One row; suffixes of a document stand together, in order."""
+def _pack(docs: np.ndarray, starts: np.ndarray) -> list[bytes]:
+    """Places as a few bytes each; those of a document stand together, in order."""
     new = np.flatnonzero(np.append(True, (docs[1:] != docs[:-1]).any(axis=1)))
     sizes = np.diff(np.append(new, len(docs)))
     steps = np.diff(starts, prepend=0)
     steps[new] = starts[new]
     ids = docs[new].copy()
     ids[1:, 0] -= docs[new][:-1, 0]
-    packed = [zlib.compress(a.tobytes(), 1) for a in (ids, sizes.astype(np.int32), steps.astype(np.int32))]
-    return part, *packed, b"" if hashes is None else hashes.tobytes()
+    return [zlib.compress(a.tobytes(), 1) for a in (ids, sizes.astype(np.int32), steps.astype(np.int32))]
 
 
 def _unpack(docs: bytes, sizes: bytes, starts: bytes) -> tuple[np.ndarray, np.ndarray]:
     ids = np.frombuffer(zlib.decompress(docs), dtype=np.int64).reshape(-1, 2).copy()
     ids[:, 0] = np.cumsum(ids[:, 0])
     counts = np.frombuffer(zlib.decompress(sizes), dtype=np.int32)
-    steps = np.cumsum(np.frombuffer(zlib.decompress(starts), dtype=np.int32), dtype=np.int64)
-    new = np.cumsum(counts) - counts
-    first = np.frombuffer(zlib.decompress(starts), dtype=np.int32)[new]
-    return np.repeat(ids, counts, axis=0), steps - np.repeat(steps[new] - first, counts)
+    steps = np.frombuffer(zlib.decompress(starts), dtype=np.int32)
+    sums, new = np.cumsum(steps, dtype=np.int64), np.cumsum(counts) - counts
+    return np.repeat(ids, counts, axis=0), sums - np.repeat(sums[new] - steps[new], counts)
 
 
-def _frequent_words(rows: DataFrame, most: int) -> np.ndarray:
-    """Symbols of the words that start more than ``most`` suffixes; there are at most ``words / most``."""
+def _frequent_words(rows: DataFrame, share: float) -> np.ndarray:
+    """Symbols of all words that start more than ``share`` of the suffixes, among at most ``2 / share`` in all.
+
+    Of such a word, at least half stands where its local share is over half of ``share``, so
+    only those counts are sent.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         symbols = _Symbols()
@@ -112,16 +116,21 @@ def _frequent_words(rows: DataFrame, most: int) -> np.ndarray:
             found = [_numbers(raw.split(), symbols) for raw in batch["raw"] if raw]
             if found:
                 word, n = np.unique(np.concatenate(found), return_counts=True)
-                yield pd.DataFrame({"word": word.view(np.int64), "n": n})
+                often = n > share / 2 * n.sum()
+                yield pd.DataFrame({"word": word[often].view(np.int64), "n": n[often]})
+                yield pd.DataFrame({"word": None, "n": [n.sum()]})
 
     counts = rows.select("raw").mapInPandas(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    return np.sort(np.array([row.word for row in counts.where(F.col("n") > most).collect()], dtype=np.int64).view(np.uint64))
+    counts = materialize(counts)
+    total = counts.where("word is null").first()
+    found = counts.where("word is not null").where(F.col("n") > share / 2 * (total.n if total else 0)).collect()
+    return np.sort(np.array([row.word for row in found], dtype=np.int64).view(np.uint64))
 
 
 def _suffixes(rows: DataFrame, window: int, groups: int, frequent: np.ndarray) -> DataFrame:
     """Suffixes by group; those already known to repeat come without hashes."""
 
-    def settle(symbols: np.ndarray, docs: np.ndarray, sizes: np.ndarray) -> Iterator[tuple]:
+    def settle(stretch: int, symbols: np.ndarray, docs: np.ndarray, sizes: np.ndarray) -> Iterator[tuple]:
         hashes = run_hashes(symbols, window)
         doc = np.repeat(np.arange(len(sizes)), sizes)
         starts = np.arange(len(doc)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
@@ -129,7 +138,7 @@ def _suffixes(rows: DataFrame, window: int, groups: int, frequent: np.ndarray) -
         hashes, first, doc, starts = hashes[inside], symbols[inside], docs[doc[inside]], starts[inside]
         later = later_leaves(hashes, doc, starts)
         if later.any():
-            yield _pack(int(hashes[0] % np.uint64(groups)), doc[later], starts[later], None)
+            yield stretch, *_pack(doc[later], starts[later]), stretch % groups, None
         hashes, first, doc, starts = hashes[~later], first[~later], doc[~later], starts[~later]
         at = np.minimum(np.searchsorted(frequent, first), max(len(frequent) - 1, 0))
         long = frequent[at] == first if len(frequent) else np.zeros(len(first), dtype=bool)
@@ -138,17 +147,16 @@ def _suffixes(rows: DataFrame, window: int, groups: int, frequent: np.ndarray) -
         ends = np.searchsorted(part[order], np.arange(groups + 1))
         for number in np.flatnonzero(np.diff(ends)):
             chosen = order[ends[number] : ends[number + 1]]
-            yield _pack(int(number), doc[chosen], starts[chosen], hashes[chosen])
+            yield stretch, *_pack(doc[chosen], starts[chosen]), int(number), hashes[chosen].tobytes()
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        symbols, texts, docs = _Symbols(), [], []
-        names = [c.split()[0] for c in _PACKED.split(", ")]
+        symbols, texts, docs, held = _Symbols(), [], [], 0
+        stretch = TaskContext.get().partitionId() << 32
 
-        def packed() -> pd.DataFrame:
-            sizes = np.array([len(t) for t in texts])
-            return pd.DataFrame(settle(np.concatenate(texts), np.array(docs), sizes), columns=names)
+        def settled() -> pd.DataFrame:
+            rows = settle(stretch, np.concatenate(texts), np.array(docs), np.array([len(t) for t in texts]))
+            return pd.DataFrame(rows, columns=["stretch", "docs", "sizes", "starts", "part", "hashes"])
 
-        held = 0
         for batch in batches:
             for ident, check, raw in zip(batch["id"], batch["check"], batch["raw"]):
                 if raw:
@@ -156,69 +164,83 @@ def _suffixes(rows: DataFrame, window: int, groups: int, frequent: np.ndarray) -
                     docs.append((ident, check))
                     held += len(texts[-1])
                 if held > STRETCH_WORDS:
-                    yield packed()
-                    texts, docs, held = [], [], 0
+                    yield settled()
+                    texts, docs, held, stretch = [], [], 0, stretch + 1
         if texts:
-            yield packed()
-
-    return rows.mapInPandas(send, _PACKED)
-
-
-def _repeated_starts(suffixes: DataFrame) -> DataFrame:
-    """``(id, check, starts)``: where repeated runs start, a row for each group and document."""
-
-    def subtree(group: pd.DataFrame) -> pd.DataFrame:
-        places = [_unpack(*row) for row in zip(group["docs"], group["sizes"], group["starts"])]
-        settled = (group["hashes"].map(len) == 0).to_numpy()
-        open_docs = [p[0] for p, s in zip(places, settled) if not s] or [np.empty((0, 2), np.int64)]
-        open_starts = [p[1] for p, s in zip(places, settled) if not s] or [np.empty(0, np.int64)]
-        docs, starts = np.concatenate(open_docs), np.concatenate(open_starts)
-        later = later_leaves(np.frombuffer(b"".join(group["hashes"]), dtype=np.uint64), docs, starts)
-        docs = np.concatenate([docs[later], *[p[0] for p, s in zip(places, settled) if s]])
-        starts = np.concatenate([starts[later], *[p[1] for p, s in zip(places, settled) if s]])
+            yield settled()
+
+    return rows.mapInPandas(send, _PLACES + ", part int, hashes binary")
+
+
+def _subtree(group: pd.DataFrame) -> pd.DataFrame:
+    """The places of a group's suffixes that stand under a node with an earlier one, by stretch."""
+    known = group["hashes"].isna()
+    settled, group = group.loc[known, ["stretch", "docs", "sizes", "starts"]], group[~known]
+    if group.empty:
+        return settled
+    places = [_unpack(*row) for row in zip(group["docs"], group["sizes"], group["starts"])]
+    ends = np.cumsum([len(starts) for _, starts in places])
+    docs, starts = np.concatenate([p[0] for p in places]), np.concatenate([p[1] for p in places])
+    later = np.split(later_leaves(np.frombuffer(b"".join(group["hashes"]), dtype=np.uint64), docs, starts), ends[:-1])
+    rows = [(s, *_pack(p[0][at], p[1][at])) for s, p, at in zip(group["stretch"], places, later) if at.any()]
+    return pd.concat([settled, pd.DataFrame(rows, columns=settled.columns)])
+
+
+def _join_runs(window: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    def passages(stretch: pd.DataFrame) -> pd.DataFrame:
+        """One row per document of a stretch, with its repeated runs joined to passages."""
+        places = [_unpack(*row) for row in zip(stretch["docs"], stretch["sizes"], stretch["starts"])]
+        docs, starts = np.concatenate([p[0] for p in places]), np.concatenate([p[1] for p in places])
         order = np.lexsort((starts, docs[:, 1], docs[:, 0]))
-        docs, starts = docs[order], starts[order].astype(np.int32)
-        new = np.flatnonzero(np.append(True, (docs[1:] != docs[:-1]).any(axis=1))) if len(docs) else np.empty(0, dtype=int)
-        ends = np.append(new, len(docs))[1:]
+        docs, starts = docs[order], starts[order]
+        other = np.append(True, (docs[1:] != docs[:-1]).any(axis=1))
+        new = np.flatnonzero(other | (np.diff(starts, prepend=0) > window))
+        last = np.append(new[1:], len(starts)) - 1
+        cuts = np.flatnonzero(other[new])
         return pd.DataFrame(
-            {"id": docs[new, 0], "check": docs[new, 1], "starts": [starts[a:b].tobytes() for a, b in zip(new, ends)]}
+            {
+                "id": docs[new[cuts], 0],
+                "check": docs[new[cuts], 1],
+                "starts": np.split(starts[new], cuts[1:]),
+                "ends": np.split(starts[last] + window, cuts[1:]),
+            }
         )
 
-    return suffixes.groupBy("part").applyInPandas(subtree, "id bigint, check bigint, starts binary")
+    return passages
 
 
 def repeated_passages(documents: DataFrame, window: int = 20) -> DataFrame:
-    """``(id, check, starts)`` for each document that repeats earlier text.
+    """``(place, starts, ends)`` for each document that repeats earlier text.
 
-    ``starts`` is an array of packed 32-bit numbers: the words (from 0) where runs of
-    ``window`` words start that also start earlier, in a document of smaller ``doc_id`` or
-    before in the same one.  ``id`` and ``check`` are those of :func:`place_columns`.
+    The arrays bound its repeated passages, in words from 0: those that runs of ``window``
+    words cover which also start earlier, in a document of smaller ``doc_id`` or before in
+    the same one.  ``place`` is that of :func:`place_column`.
     """
-    rows = documents.select(*place_columns(), as_bytes(F.col("text")).alias("raw"))
+    rows = documents.select(place_column().alias("place"), as_bytes(F.col("text")).alias("raw")).select("place.*", "raw")
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = size // (6 * GROUP_SUFFIXES) + 1  # about six bytes a word
-    suffixes = _suffixes(rows, window, groups, _frequent_words(rows, GROUP_SUFFIXES // 10))
-    return _repeated_starts(suffixes).groupBy("id", "check").agg(F.collect_list("starts").alias("starts"))
+    suffixes = _suffixes(rows, window, groups, _frequent_words(rows, 0.1 / groups))
+    later = suffixes.groupBy("part").applyInPandas(_subtree, _PLACES)
+    found = later.groupBy("stretch").applyInPandas(_join_runs(window), "id bigint, check bigint, starts array<int>, ends array<int>")
+    # Repeated rows have the same passages.
+    return found.groupBy(F.struct("id", "check").alias("place")).agg(F.first("starts").alias("starts"), F.first("ends").alias("ends"))
 
 
-def place_columns() -> list:
+def place_column() -> Column:
     """What tells a document from others: its id, last if null, and a checksum of its text."""
-    return [
+    return F.struct(
         F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_NO_ID)).alias("id"),
         F.coalesce(F.crc32(F.col("text").cast("binary")), F.lit(0)).alias("check"),
-    ]
+    )
 
 
-def kept_words(raw: bytes | None, starts: list[bytes] | None, window: int) -> tuple[int, list[bytes]]:
-    """The number of words in a text, and those that no repeated run covers."""
+def kept_words(raw: bytes | None, starts: np.ndarray | None, ends: np.ndarray | None) -> tuple[int, list[bytes]]:
+    """The number of words in a text, and those outside the passages."""
     words = raw.split() if raw else []
     if starts is None:
         return len(words), words
-    change = np.zeros(len(words) + 1, dtype=np.int64)
-    at = np.concatenate([np.frombuffer(s, dtype=np.int32) for s in starts])
-    np.add.at(change, at, 1)
-    np.add.at(change, at + window, -1)
-    return len(words), [words[i] for i in np.flatnonzero(np.cumsum(change[:-1]) == 0)]
+    bounds = zip([0, *ends], [*starts, len(words)])
+    return len(words), [word for start, end in bounds for word in words[start:end]]
 
 
 def without_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
@@ -233,14 +255,16 @@ def without_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
     names = [c for c in documents.columns if c not in added]
 
     @F.pandas_udf("n_words bigint, n_removed bigint, kept string")
-    def remove(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
-        found = [kept_words(raw, marks, window) for raw, marks in zip(texts, starts)]
+    def remove(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
+        found = [kept_words(*row) for row in zip(texts, starts, ends)]
         return pd.DataFrame([(n, n - len(kept), b" ".join(kept).decode()) for n, kept in found], columns=added)
 
-    marks = repeated_passages(documents, window).select(F.struct("id", "check").alias("_of"), F.col("starts").alias("_starts"))
-    rows = documents.select(*names, F.struct(*place_columns()).alias("_place"))
-    joined = rows.join(marks, F.col("_place") == F.col("_of"), "left")
-    return joined.withColumn("_kept", remove(as_bytes(F.col("text")), F.col("_starts"))).select(*names, "_kept.*")
+    passages = repeated_passages(documents, window)
+    passages = passages.select(*[F.col(c).alias(f"_{c}") for c in passages.columns])
+    rows = documents.select(*names, place_column().alias("_of"))
+    joined = rows.join(passages, F.col("_of") == F.col("_place"), "left")
+    kept = remove(as_bytes(F.col("text")), F.col("_starts"), F.col("_ends"))
+    return joined.withColumn("_kept", kept).select(*names, "_kept.*")
 
 
 def repeated_text_job(spark: SparkSession, root: str) -> DataFrame:
