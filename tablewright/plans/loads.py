@@ -8,8 +8,9 @@
 * :func:`refresh_star`        - reloads staging, replaces fact and dimensions,
   then fails the run if a table is empty (after writing its report).
 
-Merged tables are checkpointed before they overwrite their own source, since
-Spark cannot overwrite a path it is still reading.
+Replaced tables are written beside the old ones and take their place together at the
+end of a load (see :mod:`tablewright.operators.snapshots`); :func:`stored_folder` tells
+where a table is.  A load that fails midway leaves them as they were.
 """
 
 from __future__ import annotations
@@ -20,21 +21,21 @@ from pyspark.sql import functions as F
 from tablewright.functions.time import epoch_exact
 from tablewright.operators.checks import (
     check_constraints,
+    check_non_empty,
     check_non_empty_paths,
     check_output_exists,
     check_sql,
     raise_on_failure,
 )
-from tablewright.operators.conform import store_rejected
 from tablewright.operators.ids import running_sums
 from tablewright.operators.sinks import (
     create_table,
     load_append,
     load_replace,
-    parquet_overwrite,
     parquet_partitioned,
     read_parquet_or_none,
 )
+from tablewright.operators.snapshots import Snapshot, stored_folder
 from tablewright.plans import star
 from tablewright.plans.playlog import user_rows
 from tablewright.plans.star import CATALOG_ORDER, PLAY_ORDER, plays
@@ -67,6 +68,11 @@ def _counts(spark: SparkSession, tables: dict[str, tuple[str, str]]) -> DataFram
     return out
 
 
+def stored_tables(spark: SparkSession, out: str, schemas: dict[str, str]) -> dict[str, tuple[str, str]]:
+    """``(folder, schema)`` of stored star tables by name."""
+    return {name: (stored_folder(spark, out, name), schema) for name, schema in schemas.items()}
+
+
 # ---------------------------------------------------------------- keyed star
 
 
@@ -96,19 +102,20 @@ def load_star_keyed(spark: SparkSession, catalog: DataFrame, events: DataFrame,
     ``user_plays``.  Plays are appended with ids continuing after the stored
     maximum.  Returns (table, rows) read back.
     """
-    paths = {t: f"{out}/{t}" for t in STAR_TABLES}
-    stored = {t: read_parquet_or_none(spark, paths[t], KEYED_SCHEMAS[t]) for t in STAR_TABLES}
+    paths = {t: f"{out}/{t}" for t in STAR_TABLES if t != "users"}
+    stored = {t: read_parquet_or_none(spark, path, KEYED_SCHEMAS[t]) for t, path in paths.items()}
     _add_new(star.dim_songs_first(catalog), stored["songs"], "song_id", paths["songs"])
     _add_new(star.dim_artists_first(catalog), stored["artists"], "artist_id", paths["artists"])
     _add_new(star.dim_time_keyed(events), stored["time"], "start_time", paths["time"])
 
     seen = _user_extremes(events)
-    before = read_parquet_or_none(spark, f"{out}/user_plays", seen.schema)
+    before = read_parquet_or_none(spark, stored_folder(spark, out, "user_plays"), seen.schema)
     if before is not None:
         seen = before.unionByName(seen).groupBy("user_id").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-    seen = materialize(seen)  # the table it was read from is replaced
-    parquet_overwrite(seen, f"{out}/user_plays")
-    parquet_overwrite(seen.select("user_id", "first.first_name", "first.last_name", "first.gender", "last.level"), paths["users"])
+    users = Snapshot(spark, out)
+    seen = users.write("user_plays", seen)
+    users.write("users", seen.select("user_id", "first.first_name", "first.last_name", "first.gender", "last.level"))
+    users.commit()
 
     start = 1
     if stored["songplays"] is not None:
@@ -118,7 +125,7 @@ def load_star_keyed(spark: SparkSession, catalog: DataFrame, events: DataFrame,
     artists_back = spark.read.schema(KEYED_SCHEMAS["artists"]).parquet(paths["artists"])
     fact = star.fact_plays_keyed_dims(events, songs_back, artists_back, start)
     fact.write.mode("append").parquet(paths["songplays"])
-    return _counts(spark, {t: (paths[t], KEYED_SCHEMAS[t]) for t in STAR_TABLES})
+    return _counts(spark, stored_tables(spark, out, KEYED_SCHEMAS))
 
 
 def load_star_files(spark: SparkSession, songs: str, logs: str, out: str) -> DataFrame:
@@ -157,7 +164,7 @@ WAREHOUSE_SCHEMAS = {
 
 
 def load_star_warehouse(spark: SparkSession, catalog: DataFrame, events: DataFrame, out: str) -> DataFrame:
-    """Stage typed copies, then insert the five star tables; every run appends.
+    """Stage typed copies, then insert the five star tables from them; every run appends.
 
     Rows rejected by staging (overlong text) are appended to
     ``<out>/rejected_events`` and ``<out>/rejected_songs``.
@@ -177,10 +184,8 @@ def load_star_warehouse(spark: SparkSession, catalog: DataFrame, events: DataFra
         start = 0 if top is None else top + 1
     fact = star.warehouse_fact_from_staging(staged_events.rows, staged_songs.rows, start)
     inserts = {
-        "songs": star.dim_songs_distinct(catalog),
-        "artists": star.dim_artists_distinct(catalog),
-        "users": star.dim_users_distinct(events).where(F.col("user_id").isNotNull()),
-        "time": star.dim_time_all_events(events),
+        **star.dims_from_staging(staged_events.rows, staged_songs.rows),
+        "time": star.dim_time_all_events(staged_events.rows),
         "songplays": fact,
     }
     for name, df in inserts.items():
@@ -220,7 +225,7 @@ def lake_star_frames(catalog: DataFrame, events: DataFrame) -> dict[str, DataFra
 def read_lake_table(spark: SparkSession, out: str, name: str) -> DataFrame:
     """A lake star table read back with its declared schema (partition columns typed)."""
     cols = [c.split()[0] for c in LAKE_SCHEMAS[name].split(", ")]
-    return spark.read.schema(LAKE_SCHEMAS[name]).parquet(f"{out}/{name}").select(*cols)
+    return spark.read.schema(LAKE_SCHEMAS[name]).parquet(stored_folder(spark, out, name)).select(*cols)
 
 
 def load_star_lake(
@@ -232,13 +237,11 @@ def load_star_lake(
 ) -> DataFrame:
     """Write the five lake tables under ``out``, replacing earlier output; (table, rows) read back."""
     layout = partitions or LAKE_PARTITIONS
+    load = Snapshot(spark, out)
     for name, df in lake_star_frames(catalog, events).items():
-        by = layout.get(name) or []
-        if by:
-            parquet_partitioned(df, f"{out}/{name}", by)
-        else:
-            parquet_overwrite(df, f"{out}/{name}")
-    return _counts(spark, {t: (f"{out}/{t}", LAKE_SCHEMAS[t]) for t in STAR_TABLES})
+        load.write(name, df, layout.get(name) or [])
+    load.commit()
+    return _counts(spark, stored_tables(spark, out, LAKE_SCHEMAS))
 
 
 # -------------------------------------------------------------- refresh star
@@ -254,37 +257,28 @@ REFRESH_SCHEMAS = {
 
 
 def refresh_star(spark: SparkSession, catalog: DataFrame, events: DataFrame, out: str, fail: bool = True) -> DataFrame:
-    """Reload staging, replace the fact and the dimensions, then check each table has rows.
+    """Reload staging, replace the fact and the dimensions from it, then check each table has rows.
 
     Rows with overlong text are kept in ``rejected_events`` and ``rejected_songs``.
-    Returns (table, rows, passed).  With ``fail`` the run raises
-    :class:`~tablewright.operators.checks.DataQualityError` after the report is
-    written to ``<out>/_quality`` when any table is empty.
+    Returns (table, rows, passed), which is stored as ``quality`` too.  All tables
+    change together at the end.  With ``fail`` the run then raises
+    :class:`~tablewright.operators.checks.DataQualityError` if any table is empty.
     """
-    staged_events = store_rejected(star.stage_events(events, "refresh"), f"{out}/rejected_events")
-    staged_songs = store_rejected(star.stage_songs(catalog, "refresh"), f"{out}/rejected_songs")
-    parquet_overwrite(staged_events, f"{out}/staging_events")
-    parquet_overwrite(staged_songs, f"{out}/staging_songs")
-    se = spark.read.parquet(f"{out}/staging_events")
-    ss = spark.read.parquet(f"{out}/staging_songs")
-    fact = star.refresh_fact_from_staging(se, ss)
-    parquet_overwrite(fact, f"{out}/songplays")
-    stored_fact = spark.read.schema(REFRESH_SCHEMAS["songplays"]).parquet(f"{out}/songplays")
-    dims = {
-        "users": star.dim_users_distinct(events).where(F.col("user_id").isNotNull()),
-        "songs": star.dim_songs_distinct(catalog),
-        "artists": star.dim_artists_distinct(catalog),
-        "time": star.dim_time_refresh(stored_fact),
-    }
-    for name, df in dims.items():
-        parquet_overwrite(df, f"{out}/{name}")
-    checks = check_non_empty_paths(spark, {t: (f"{out}/{t}", REFRESH_SCHEMAS[t]) for t in REFRESH_SCHEMAS})
-    report = checks.select(F.col("check").alias("table"), F.col("observed").alias("rows"), "passed")
-    parquet_overwrite(report, f"{out}/_quality")
-    stored_report = spark.read.parquet(f"{out}/_quality")
+    load = Snapshot(spark, out)
+    events_staged, songs_staged = star.stage_events(events, "refresh"), star.stage_songs(catalog, "refresh")
+    load.write("rejected_events", events_staged.rejected)
+    load.write("rejected_songs", songs_staged.rejected)
+    se = load.write("staging_events", events_staged.rows)
+    ss = load.write("staging_songs", songs_staged.rows)
+    stored = {"songplays": load.write("songplays", star.refresh_fact_from_staging(se, ss))}
+    tables = {**star.dims_from_staging(se, ss), "time": star.dim_time_refresh(stored["songplays"])}
+    stored |= {name: load.write(name, rows) for name, rows in tables.items()}
+    checks = check_non_empty(spark, stored)
+    report = load.write("quality", checks.select(F.col("check").alias("table"), F.col("observed").alias("rows"), "passed"))
+    load.commit()
     if fail:
-        raise_on_failure(stored_report, name="table")
-    return stored_report
+        raise_on_failure(report, name="table")
+    return report
 
 
 # ----------------------------------------------------------------- replays
@@ -381,7 +375,7 @@ def output_exists_check_job(spark: SparkSession, root: str) -> DataFrame:
     """Build the lake star, then require data files in its five folders and in a missing one."""
     out = scratch_path(spark, "star_lake")
     load_star_lake(spark, *_inputs(spark, root), out).collect()
-    folders = {t: f"{out}/{t}" for t in STAR_TABLES}
+    folders = {t: stored_folder(spark, out, t) for t in STAR_TABLES}
     folders["missing"] = f"{out}/missing"
     return check_output_exists(spark, folders)
 
@@ -390,7 +384,7 @@ def tables_non_empty_check_job(spark: SparkSession, root: str) -> DataFrame:
     """Build the keyed star, then require each of its five stored tables to hold rows."""
     out = scratch_path(spark, "star_keyed")
     load_star_keyed(spark, *_inputs(spark, root), out).collect()
-    return check_non_empty_paths(spark, {t: (f"{out}/{t}", KEYED_SCHEMAS[t]) for t in STAR_TABLES})
+    return check_non_empty_paths(spark, stored_tables(spark, out, KEYED_SCHEMAS))
 
 
 DEFAULT_VALUE_CHECKS = [
@@ -465,13 +459,19 @@ JOIN ({star.STAGE_SONGS_SQL}) ss ON se.song = ss.title AND se.artist = ss.artist
 WHERE se.page = 'NextSong'
 """
 
+_STAGED_USERS_SQL = """
+SELECT DISTINCT user_id, first_name, last_name, gender, level FROM ({events}) se
+WHERE page = 'NextSong' AND user_id IS NOT NULL
+"""
+
 STAR_LOAD_WAREHOUSE_SQL = _count_union({
     "staging_events": star.STAGE_EVENTS_WAREHOUSE_SQL,
     "staging_songs": star.STAGE_SONGS_SQL,
-    "songs": star.DIM_SONGS_DISTINCT_SQL,
-    "artists": star.DIM_ARTISTS_DISTINCT_SQL,
-    "users": star.DIM_USERS_DISTINCT_SQL,
-    "time": star.DIM_TIME_ALL_EVENTS_SQL,
+    "songs": f"SELECT DISTINCT song_id, title, artist_id, year, duration FROM ({star.STAGE_SONGS_SQL}) ss",
+    "artists": "SELECT DISTINCT artist_id, artist_name, artist_location, artist_latitude, artist_longitude "
+    f"FROM ({star.STAGE_SONGS_SQL}) ss",
+    "users": _STAGED_USERS_SQL.format(events=star.STAGE_EVENTS_WAREHOUSE_SQL),
+    "time": f"SELECT DISTINCT ts // 1000 FROM ({star.STAGE_EVENTS_WAREHOUSE_SQL}) se",
     "songplays": _WAREHOUSE_FACT_ROWS_SQL,
 })
 
@@ -493,9 +493,10 @@ STAR_REFRESH_HOURLY_SQL = f"""
 SELECT "table", rows, rows > 0 AS passed FROM (
 {_count_union({
     "songplays": star.FACT_PLAYS_REFRESH_SQL,
-    "users": star.DIM_USERS_DISTINCT_SQL,
-    "songs": star.DIM_SONGS_DISTINCT_SQL,
-    "artists": star.DIM_ARTISTS_DISTINCT_SQL,
+    "users": _STAGED_USERS_SQL.format(events=star.STAGE_EVENTS_REFRESH_SQL),
+    "songs": f"SELECT DISTINCT song_id, title, artist_id, year, trunc(duration) FROM ({star.STAGE_SONGS_SQL}) ss",
+    "artists": "SELECT DISTINCT artist_id, artist_name, artist_location, trunc(artist_latitude), trunc(artist_longitude) "
+    f"FROM ({star.STAGE_SONGS_SQL}) ss",
     "time": star.FACT_PLAYS_REFRESH_SQL,
 })}) r
 """

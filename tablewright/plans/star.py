@@ -303,6 +303,21 @@ def stage_songs(catalog: DataFrame, profile: str = "warehouse") -> Conformed:
     return conform(catalog, fields, ["source_file", "line_no"])
 
 
+def dims_from_staging(staged_events: DataFrame, staged_songs: DataFrame) -> dict[str, DataFrame]:
+    """The distinct users, songs and artists of staged rows and their staged values.
+
+    Tuples that staging made equal count once.  Types are those of the dimensions
+    built from raw rows; plays without a user id give no user.
+    """
+    log = staged_events.select(
+        "page", "gender", "level", F.col("user_id").cast("string").alias("userId"),
+        F.col("first_name").alias("firstName"), F.col("last_name").alias("lastName"),
+    )
+    numbers = {"year": "bigint", "duration": "double", "artist_latitude": "double", "artist_longitude": "double"}
+    catalog = staged_songs.withColumns({name: F.col(name).cast(kind) for name, kind in numbers.items()})
+    return {"users": dim_users_distinct(log), "songs": dim_songs_distinct(catalog), "artists": dim_artists_distinct(catalog)}
+
+
 # --------------------------------------------------------------------- facts
 
 

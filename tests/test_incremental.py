@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from tablewright.operators.checks import check_sql
+from tablewright.operators.snapshots import stored_folder
 from tablewright.plans import arrivals, loads, star
 from tablewright.plans.playlog import session_gaps
 from tablewright.sources.tables import read_table
@@ -38,7 +39,7 @@ def test_batches_in_any_order_give_the_same_users(spark, data_dir, tmp_path):
     november = F.col("ts") < 1543622400000
     loads.load_star_keyed(spark, catalog, events.where(~november), f"{tmp_path}/star")
     report = loads.load_star_keyed(spark, catalog, events.where(november), f"{tmp_path}/star")
-    users = spark.read.parquet(f"{tmp_path}/star/users")
+    users = spark.read.parquet(stored_folder(spark, f"{tmp_path}/star", "users"))
     assert sorted(map(tuple, users.collect()), key=str) == sorted(map(tuple, star.dim_users_current(events).collect()), key=str)
     assert {r.table: r.rows for r in report.collect()}["songplays"] == star.plays(events).count()
 
@@ -50,7 +51,7 @@ def test_rejected_rows_are_kept(spark, data_dir, tmp_path):
     out = f"{tmp_path}/star"
     loads.refresh_star(spark, catalog.unionByName(long.select(catalog.columns)), events, out)
     for table, rows in (("events", events.count()), ("songs", catalog.count() + 1)):
-        staged, rejected = (spark.read.parquet(f"{out}/{kind}_{table}") for kind in ("staging", "rejected"))
+        staged, rejected = (spark.read.parquet(stored_folder(spark, out, f"{kind}_{table}")) for kind in ("staging", "rejected"))
         assert staged.count() + rejected.count() == rows
     assert [r.reason for r in rejected.where("line_no = 77").collect()] == ["title"]
 

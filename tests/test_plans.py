@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright.operators.checks import DataQualityError
+from tablewright.operators.snapshots import stored_folder
 from tablewright.plans import arrivals, loads, playlog, star
 from tablewright.sources.files import json_tree_scan
 from tablewright.sources.tables import SCHEMAS
@@ -138,7 +139,7 @@ def test_refresh_fails_on_empty_table(spark, tmp_path):
     empty_catalog = make_catalog(spark, [dict()]).where(F.lit(False))
     with pytest.raises(DataQualityError):
         loads.refresh_star(spark, empty_catalog, events, str(tmp_path / "refresh"))
-    report = {r.table: r.passed for r in spark.read.parquet(str(tmp_path / "refresh" / "_quality")).collect()}
+    report = {r.table: r.passed for r in spark.read.parquet(stored_folder(spark, str(tmp_path / "refresh"), "quality")).collect()}
     assert report["songs"] is False and report["songplays"] is True
 
 

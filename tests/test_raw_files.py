@@ -5,6 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from tablewright.operators.snapshots import stored_folder
 from tablewright.plans import arrivals, loads, lookups, star
 from tablewright.plans.playlog import dim_users_history
 from tablewright.sources.files import csv_delimited_scan, json_tree_scan, text_lines
@@ -42,7 +43,7 @@ def test_star_from_json_files_loads_twice(spark, tmp_path):
     files = f"{tmp_path}/songs", f"{tmp_path}/logs", f"{tmp_path}/star"
     assert sorted(loads.load_star_files(spark, *files).collect()) == sorted(star.fact_plays_keyed(events, catalog).collect())
     assert sorted(r.songplay_id for r in loads.load_star_files(spark, *files).collect()) == list(range(1, 13))
-    assert spark.read.parquet(f"{tmp_path}/star/users").count() == star.dim_users_current(events).count()
+    assert spark.read.parquet(stored_folder(spark, f"{tmp_path}/star", "users")).count() == star.dim_users_current(events).count()
 
 
 def test_lookups_from_csv_keep_text_and_the_last_write(spark, tmp_path):
