@@ -1,8 +1,9 @@
 """Add newly arrived monthly arrival files to the partitioned immigration table.
 
 A delivery is a folder of files, however many a month is split into.  Each
-micro-batch keeps its raw rows in a staging table, then rebuilds the months it
-touches from their latest delivery and replaces those months' folders.  The stored
+micro-batch keeps its raw rows in a staging table with a folder per month, then
+rebuilds the months it touches from their latest delivery and replaces those months'
+folders; it reads no other month.  Rows without a year or month form one of their own.  The stored
 counts thus do not depend on how files fall into batches, a month delivered again
 replaces the earlier one with all its ports, and other months are not rewritten.
 Progress lives in the stream checkpoint; a batch that is replayed replaces its own
@@ -14,11 +15,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.operators.sinks import parquet_overwrite, parquet_partitioned
+from tablewright.operators.sinks import parquet_partitioned, parquet_replace_partitions
 from tablewright.plans.arrivals import country_labels, decode_arrivals, visa_labels
 from tablewright.sources.tables import SCHEMAS
 
 
+def _folder(value: float | None) -> str:
+    """How Spark names the folder of a partition value."""
+    return "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
+
+
 def monthly_arrivals_stream(
     spark: SparkSession,
     landing: str,
@@ -48,16 +54,16 @@ def monthly_arrivals_stream(
     )
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        parquet_overwrite(batch, f"{staging}/batch={batch_id}")
-        touched = spark.read.schema(batch.schema).parquet(f"{staging}/batch={batch_id}")
-        staged = spark.read.schema(batch.schema).parquet(staging)
+        named = batch.withColumn("_batch", F.lit(batch_id))
+        parquet_replace_partitions(named, staging, ["_batch", "i94yr", "i94mon"])
+        staged = spark.read.schema(named.schema).parquet(staging)
         # A row per month: the months of a few files.
-        for year, month in touched.select("i94yr", "i94mon").distinct().collect():
-            rows = staged.where((F.col("i94yr") == year) & (F.col("i94mon") == month))
+        for year, month in staged.where(F.col("_batch") == batch_id).select("i94yr", "i94mon").distinct().collect():
+            rows = staged.where(F.col("i94yr").eqNullSafe(year) & F.col("i94mon").eqNullSafe(month)).drop("_batch")
             arrived = rows.groupBy("_delivery").agg(F.max("_arrived").alias("at"))
             latest = arrived.agg(F.max_by("_delivery", F.struct("at", "_delivery"))).first()[0]
             decoded = decode_arrivals(rows.where(F.col("_delivery") == latest), countries, visas)
-            parquet_partitioned(decoded.drop("i94yr", "i94mon"), f"{table}/i94yr={year}/i94mon={month}", ["i94port"])
+            parquet_partitioned(decoded.drop("i94yr", "i94mon"), f"{table}/i94yr={_folder(year)}/i94mon={_folder(month)}", ["i94port"])
 
     query = (
         stream.writeStream.foreachBatch(fold)

@@ -1,14 +1,15 @@
 """Loads that see their input in parts end where one load of everything would."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tablewright.operators.checks import check_sql
-from tablewright.operators.snapshots import stored_folder
+from tablewright.operators.snapshots import Snapshot, stored_folder
 from tablewright.plans import arrivals, loads, star
 from tablewright.plans.playlog import session_gaps
 from tablewright.sources.tables import read_table
 from tablewright.streaming.arrivals import monthly_arrivals_stream, stored_month_counts
-from tablewright.streaming.star import incremental_star_load, load_catalog, read_incremental_star, star_report
+from tablewright.streaming.star import compact_star, incremental_star_load, load_catalog, read_incremental_star, star_report
 
 
 def test_month_in_parts_and_delivered_again(spark, data_dir, tmp_path):
@@ -95,3 +96,55 @@ def test_stream_before_and_after_the_first_play(spark, data_dir, tmp_path):
     assert load(events.where("page = 'NextSong'").repartition(3), "plays") == expected
     plays = read_incremental_star(spark, out)["songplays"]
     assert plays.select("songplay_id").distinct().count() == plays.count()
+
+
+def test_compaction_keeps_the_star_and_shortens_what_is_read(spark, data_dir, tmp_path, monkeypatch):
+    root, landing, out = str(data_dir / "sf0.001"), f"{tmp_path}/landing", f"{tmp_path}/star"
+    catalog, events = read_table(spark, root, "song_catalog"), read_table(spark, root, "event_log")
+    load_catalog(spark, catalog, out)
+
+    def load(number, compact_after=1000):
+        events.where(F.crc32("source_file") % 4 == number).write.parquet(f"{landing}/delivery={number}")
+        incremental_star_load(spark, landing, out, f"{out}/progress", compact_after=compact_after)
+
+    def files():
+        return len({f for table in read_incremental_star(spark, out).values() for f in table.inputFiles()})
+
+    def rows():
+        return {name: sorted(map(str, table.collect())) for name, table in read_incremental_star(spark, out).items()}
+
+    load(0)
+    load(1)
+    before, read = rows(), files()
+    write = Snapshot.write
+
+    def cut_off(self, table, *args):
+        if table.startswith("songplays"):
+            raise OSError("executor is lost")
+        return write(self, table, *args)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Snapshot, "write", cut_off)
+        with pytest.raises(OSError):
+            compact_star(spark, out)
+    assert rows() == before
+    compact_star(spark, out)
+    assert rows() == before and files() < read
+    load(2, compact_after=1)  # merges again at its end
+    load(3)
+    found = read_incremental_star(spark, out)
+    assert sorted(map(tuple, found["users"].collect()), key=str) == sorted(map(tuple, star.dim_users_current(events).collect()), key=str)
+    assert found["time"].count() == star.dim_time_keyed(events).count()
+    assert found["songplays"].count() == found["songplays"].select("songplay_id").distinct().count() == star.plays(events).count()
+
+
+def test_months_are_pruned_and_missing_months_kept(spark, data_dir, tmp_path):
+    root = str(data_dir / "sf0.001")
+    lines, arrived = read_table(spark, root, "label_lines"), read_table(spark, root, "arrivals").where("i94mon = 1").limit(300)
+    landing, table = f"{tmp_path}/landing", f"{tmp_path}/immigration"
+    rows = arrived.withColumn("i94mon", F.when(F.col("cicid") % 3 == 0, F.lit(None)).otherwise(F.col("i94mon")))
+    rows.coalesce(1).write.parquet(f"{landing}/delivery=one")
+    monthly_arrivals_stream(spark, landing, lines, table, f"{tmp_path}/progress", extra_columns="delivery string")
+    fact = arrivals.decode_arrivals(rows, arrivals.country_labels(lines), arrivals.visa_labels(lines))
+    got = {r.i94mon: r.rows for r in stored_month_counts(spark, table).collect()}
+    assert got == {r.i94mon: r["count"] for r in fact.groupBy("i94mon").count().collect()} and None in got
