@@ -22,6 +22,7 @@ Plays are the log events with ``page = 'NextSong'``.  Play order is
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +41,7 @@ from tablewright.operators.ids import sequence_id
 from tablewright.operators.merge import first_per_key
 from tablewright.operators.relational import lookup_first, top_k
 from tablewright.session import scratch_path
-from tablewright.sources.tables import EVENT_FIELDS_DDL, read_table
+from tablewright.sources.tables import EVENT_FIELDS_DDL, SONG_FIELDS_DDL, read_table
 
 PLAY_ORDER = ["ts", "sessionId", "itemInSession", "source_file", "line_no"]
 CATALOG_ORDER = ["source_file", "line_no"]
@@ -234,15 +235,46 @@ def stage_events(events: DataFrame, profile: str = "warehouse") -> Conformed:
 #: Where each log field is found in a raw JSON log line, in log order.
 LOG_PATHS = [f"$.{field.split()[0]}" for field in EVENT_FIELDS_DDL.split(", ")]
 
-# Types that staged numbers must fit; other fields are text.
-_STAGED_NUMBERS = {
-    "itemInSession": "int", "length": "decimal(18,6)", "registration": "double", "sessionId": "int",
-    "status": "int", "ts": "bigint",
+# Types that staged numbers must fit, by profile; other fields are text.
+_COUNTERS = {"itemInSession": "int", "sessionId": "int", "status": "int", "ts": "bigint", "userId": "int"}
+_EVENT_NUMBERS = {
+    "warehouse": _COUNTERS | {"length": "decimal(18,6)", "registration": "double"},
+    "refresh": _COUNTERS | {"length": "decimal(18,0)", "registration": "decimal(18,0)"},
 }
+_SONG_NUMBERS = {"num_songs": "int", "year": "int"} | dict.fromkeys(["artist_latitude", "artist_longitude", "duration"], "decimal(18,0)")
 
 
-def stage_events_by_paths(lines: DataFrame, paths: list[str] = LOG_PATHS) -> Conformed:
-    """Warehouse staging of raw JSON log lines: the i-th path fills the i-th log field.
+def _fields_by_path(lines: DataFrame, paths: dict[str, str], numbers: dict[str, str], text_limit: int | None = None) -> DataFrame:
+    """Fields of raw JSON ``line`` found by path, and in ``reason`` those that do not fit.
+
+    Numbers that will be cut stay as they are (double).  An empty userId is null.
+    """
+    values, misfits = [], [F.when(F.col("_json").isNull(), F.lit("line"))]
+    for name, path in paths.items():
+        value = text = F.try_variant_get("_json", path, "string")
+        wrong = F.length(text) > text_limit if text_limit else F.lit(False)
+        if name == "userId":
+            text = F.nullif(text, F.lit(""))
+            value = text.try_cast(numbers[name]).cast("string")
+            wrong = text.isNotNull() & value.isNull()
+        elif name in numbers:
+            value = F.try_variant_get("_json", path, numbers[name])
+            wrong = text.isNotNull() & value.isNull()
+            if numbers[name].startswith("decimal"):
+                value = F.when(~wrong, F.try_variant_get("_json", path, "double"))
+        values.append(value.alias(name))
+        misfits.append(F.when(wrong, F.lit(re.sub("([A-Z])", r"_\1", name).lower())))
+    parsed = lines.select("source_file", "line_no", F.try_parse_json("line").alias("_json"))
+    return parsed.select("source_file", "line_no", *values, F.concat_ws(",", *misfits).alias("reason"))
+
+
+def _staged_lines(fields: DataFrame, stage: Callable[[DataFrame], Conformed]) -> Conformed:
+    staged = stage(fields.where("reason = ''"))
+    return Conformed(staged.rows, staged.rejected.unionByName(fields.where("reason != ''").select("source_file", "line_no", "reason")))
+
+
+def stage_events_by_paths(lines: DataFrame, paths: list[str] = LOG_PATHS, profile: str = "warehouse") -> Conformed:
+    """Staging of raw JSON log lines, see :func:`stage_events`: the i-th path fills the i-th log field.
 
     ``lines`` has ``source_file``, ``line_no`` and ``line``.  A path that finds nothing
     gives null.  Rejected are lines that are not JSON (reason ``line``), values that
@@ -251,26 +283,18 @@ def stage_events_by_paths(lines: DataFrame, paths: list[str] = LOG_PATHS) -> Con
     names = [field.split()[0] for field in EVENT_FIELDS_DDL.split(", ")]
     if len(paths) != len(names):
         raise ValueError(f"{len(names)} paths are needed, one per log field, not {len(paths)}")
-    values, misfits = [], [F.when(F.col("_json").isNull(), F.lit("line"))]
-    for name, path in zip(names, paths):
-        text = F.try_variant_get("_json", path, "string")
-        if name in _STAGED_NUMBERS:
-            fit = F.try_variant_get("_json", path, _STAGED_NUMBERS[name])
-            value = F.when(fit.isNotNull(), F.try_variant_get("_json", path, "double")) if name == "length" else fit
-        elif name == "userId":
-            text = F.nullif(text, F.lit(""))
-            fit = text.try_cast("int")
-            value = fit.cast("string")
-        else:
-            fit = value = text
-        values.append(value.alias(name))
-        staged_name = re.sub("([A-Z])", r"_\1", name).lower()
-        misfits.append(F.when(text.isNotNull() & fit.isNull(), F.lit(staged_name)))
-    parsed = lines.select("source_file", "line_no", F.try_parse_json("line").alias("_json"))
-    events = parsed.select("source_file", "line_no", *values, F.concat_ws(",", *misfits).alias("reason"))
-    staged = stage_events(events.where("reason = ''"), "warehouse")
-    misfit = events.where("reason != ''").select("source_file", "line_no", "reason")
-    return Conformed(staged.rows, staged.rejected.unionByName(misfit))
+    fields = _fields_by_path(lines, dict(zip(names, paths)), _EVENT_NUMBERS[profile])
+    return _staged_lines(fields, lambda events: stage_events(events, profile))
+
+
+def stage_song_lines(lines: DataFrame) -> Conformed:
+    """Refresh staging of raw JSON song lines by field name, see :func:`stage_songs`.
+
+    Rejected are lines that are not JSON, values that do not fit and any overlong text.
+    """
+    names = [field.split()[0] for field in SONG_FIELDS_DDL.split(", ")]
+    fields = _fields_by_path(lines, {name: f"$.{name}" for name in names}, _SONG_NUMBERS, _REFRESH_TEXT)
+    return _staged_lines(fields, lambda songs: stage_songs(songs, "refresh"))
 
 
 def stage_songs(catalog: DataFrame, profile: str = "warehouse") -> Conformed:
