@@ -129,6 +129,8 @@ def _links(postings: DataFrame, max_distance: int) -> DataFrame:
 def near_duplicate_classes(fingerprints: DataFrame, id_column: str, max_distance: int = 2) -> DataFrame:
     """Add ``component_id`` to rows of ``(id_column, fp)``: the smallest id reachable over near copies.
 
+    ``class_fp`` is a fingerprint of the class, the same for all its rows.
+
     Fingerprints ``max_distance`` (0 to 2) or fewer bits apart are linked, and
     classes are closed over links.  Equal fingerprints, zero included, are one
     class.  Rows keep their number, repeated rows and null ids too; a class whose
@@ -144,9 +146,9 @@ def near_duplicate_classes(fingerprints: DataFrame, id_column: str, max_distance
             "fp", "_first", F.coalesce("root", "fp").alias("_root")
         )
         least = member.groupBy("_root").agg(F.min("_first").alias("component_id"))
-        first = member.join(least, "_root").select("fp", "component_id")
+        first = member.join(least, "_root").select("fp", "component_id", F.col("_root").alias("class_fp"))
     else:
-        first = first.withColumnRenamed("_first", "component_id")
+        first = first.select("fp", F.col("_first").alias("component_id"), F.col("fp").alias("class_fp"))
     return rows.join(first, "fp")
 
 
@@ -165,23 +167,26 @@ def near_duplicates(
 def keep_one_per_class(documents: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """The documents with one row of each near-duplicate class, that of the smallest ``doc_id``.
 
-    Rows that share that ``doc_id`` (repeated rows) count as one document, of
-    which one row stays.  Rows without a ``doc_id`` cannot be told apart, so they
-    all stay.  Only ids are gathered by class; texts move once at most, to meet
-    the list of ids to leave out, and not at all while that list is short.
+    Each class keeps exactly one row, also where rows are repeated or different texts
+    share a ``doc_id``.  Rows without a ``doc_id`` cannot be told apart, so they all stay.
+    Only ids are gathered by class; texts move once at most, to meet the list of ids to
+    leave out, and not at all while that list is short.
     """
-    classes = near_duplicates(documents, shingle_words, max_distance)
-    ids = materialize(
-        classes.where("doc_id is not null")
-        .groupBy("doc_id")
-        .agg(F.min("component_id").alias("component_id"), F.count(F.lit(1)).alias("n"))
-        .where("component_id != doc_id or n > 1")
-    )
+    fingerprint = fingerprint_column(F.col("text"), shingle_words)
+    classes = near_duplicate_classes(documents.select("doc_id", fingerprint.alias("fp")), "doc_id", max_distance)
+    texts = classes.where("doc_id is not null").groupBy("class_fp", "doc_id", "fp").agg(F.count(F.lit(1)).alias("n"))
+    first = texts.groupBy("class_fp").agg(F.min(F.struct("doc_id", "fp")).alias("first"))
+    texts = materialize(texts.join(first, "class_fp").withColumn("stays", F.struct("doc_id", "fp") == F.col("first")))
+    ids = texts.groupBy("doc_id").agg(F.sum("n").alias("n"), F.max("stays").alias("stays"))
+    ids = materialize(ids.where("n > 1 or not stays"))
     kept = documents.join(broadcast_if_small(ids.select("doc_id")), "doc_id", "left_anti").select(documents.columns)
-    repeated = ids.where("component_id = doc_id").select("doc_id")
-    if repeated.isEmpty():
+    shared = ids.where("stays").select("doc_id")
+    if shared.isEmpty():
         return kept
-    once = documents.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    # Ids with several rows: their texts tell which of them stay.
+    rows = documents.join(shared, "doc_id", "left_semi").withColumn("_fp", fingerprint)
+    stays = texts.where("stays").select("doc_id", F.col("fp").alias("_fp"))
+    once = rows.join(stays, ["doc_id", "_fp"], "left_semi").dropDuplicates(["doc_id", "_fp"])
     return kept.unionByName(once.select(documents.columns))
 
 

@@ -8,7 +8,8 @@ The first filter holds the listed keys.  Of all candidate keys in the corpus, th
 that it takes for listed by mistake go into a second filter, listed keys which that
 one takes by mistake into a third, and so on until no mistake is left.  Over these
 keys the answer is exact.  Each level is far smaller than the one before, and all
-that a task needs is a few bits per listed key.
+that a task needs is a few bits per listed key.  Long lists are split by hash into
+several cascades.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from tablewright.llm.text import read_table
 
 BITS_PER_KEY, HASHES = 12, 4
-#: Keys in one filter; its bits are sent to every task.
+#: Listed keys in one cascade.
 MOST_KEYS = 50_000_000
 
 RULES = {
@@ -42,9 +43,14 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def candidate_keys(host: Column, path: Column) -> Column:
-    """Every rule that could fit: suffixes of the host with beginnings of the path that end in a slash."""
-    labels, parts = F.split(host, r"\."), F.split(path, "/")
+def candidate_keys(host: Column, path: Column, most_labels: int, most_slashes: int) -> Column:
+    """Every rule that could fit: suffixes of the host with beginnings of the path that end in a slash.
+
+    No rule has more labels in its host or slashes in its path than given, so longer
+    ones are not built, however long the URL is.
+    """
+    parts = F.split(path, "/", most_slashes + 1)
+    labels = F.split(F.substring_index(host, ".", -most_labels), r"\.")
     suffixes = F.transform(labels, lambda _, i: F.array_join(F.slice(labels, i + 1, F.size(labels)), "."))
     starts = F.transform(
         F.slice(parts, 1, F.size(parts) - 1), lambda _, i: F.concat(F.array_join(F.slice(parts, 1, i + 1), "/"), F.lit("/"))
@@ -58,10 +64,7 @@ def _positions(key: Column, level: int, bits: int) -> list[Column]:
 
 def _filter_of(keys: DataFrame, level: int, bits_per_key: int) -> bytearray:
     """A Bloom filter of ``key``; tasks send at most a row for each of its bytes."""
-    count = keys.count()
-    if count > MOST_KEYS:
-        raise ValueError(f"{count} keys are too many for one filter; split the list by host")
-    bits = bytearray(count * bits_per_key // 8 + 1)
+    bits = bytearray(keys.count() * bits_per_key // 8 + 1)
     set_bits = keys.select(F.explode(F.array(*_positions(F.col("key"), level, 8 * len(bits)))).alias("at"))
     one = F.expr("shiftleft(1, cast(at % 8 AS int))")
     for row in set_bits.groupBy(F.expr("at div 8").alias("byte")).agg(F.bit_or(one).alias("value")).toLocalIterator():
@@ -98,6 +101,25 @@ def is_listed(key: Column, levels: list[bytearray]) -> Column:
     return answer
 
 
+def _part(key: Column, parts: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit(-1), key), F.lit(parts))
+
+
+def build_cascades(listed: DataFrame, universe: DataFrame, bits_per_key: int = BITS_PER_KEY) -> list[list[bytearray]]:
+    """As many cascades as the list needs, each for its part of all keys."""
+    parts = listed.count() // MOST_KEYS + 1
+    ours = lambda keys, i: keys.where(_part(F.col("key"), parts) == i)
+    return [build_cascade(ours(listed, i), ours(universe, i), bits_per_key) for i in range(parts)]
+
+
+def is_listed_in(key: Column, cascades: list[list[bytearray]]) -> Column:
+    """Exact membership of a key of the universe; null for a null key."""
+    answer = F.lit(None).cast("boolean")
+    for i, levels in enumerate(cascades):
+        answer = F.when(_part(key, len(cascades)) == i, is_listed(key, levels)).otherwise(answer)
+    return F.when(key.isNotNull(), answer)
+
+
 def judge_urls(pages: DataFrame, rules: DataFrame, bits_per_key: int = BITS_PER_KEY) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` to pages with ``url``.
 
@@ -107,14 +129,18 @@ def judge_urls(pages: DataFrame, rules: DataFrame, bits_per_key: int = BITS_PER_
     """
     kept = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
     rows = pages.select(*kept, url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
-    keys = candidate_keys(F.col("host"), F.col("path"))
+    sizes = rules.select(
+        F.regexp_count(F.substring_index("key", "/", 1), F.lit(r"\.")).alias("dots"), F.regexp_count("key", F.lit("/")).alias("slashes")
+    )
+    dots, slashes = sizes.agg(F.coalesce(F.max("dots"), F.lit(0)), F.coalesce(F.max("slashes"), F.lit(0))).first()
+    keys = candidate_keys(F.col("host"), F.col("path"), dots + 1, slashes)
     universe = rows.select(F.explode(keys).alias("key"))
-    listed = build_cascade(rules, universe, bits_per_key)
-    blocked = build_cascade(rules.where("verdict = 'block'"), rules, bits_per_key)
-    fits = F.filter(keys, lambda key: is_listed(key, listed))
+    listed = build_cascades(rules, universe, bits_per_key)
+    blocked = build_cascades(rules.where("verdict = 'block'"), rules, bits_per_key)
+    fits = F.filter(keys, lambda key: is_listed_in(key, listed))
     longest = F.array_max(F.transform(fits, lambda key: F.struct(F.length(key).alias("size"), key.alias("key"))))
     rows = rows.withColumn("rule", longest["key"])
-    return rows.withColumn("verdict", F.when(is_listed(F.col("rule"), blocked), "block").otherwise("allow"))
+    return rows.withColumn("verdict", F.when(is_listed_in(F.col("rule"), blocked), "block").otherwise("allow"))
 
 
 def url_verdicts_job(spark: SparkSession, root: str) -> DataFrame:

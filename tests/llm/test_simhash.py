@@ -78,6 +78,12 @@ def test_odd_documents(spark):
     assert near_duplicates(docs.limit(0)).collect() == []
 
 
+def test_different_texts_under_one_id(spark):
+    texts = ["first text of five", "the other text of five", "the other text of five", "a third one, under nine", "first text of five"]
+    docs = documents(spark, texts, ids=[5, 5, 7, 9, 5])
+    assert sorted((r.doc_id, r.text) for r in keep_one_per_class(docs).collect()) == [(5, texts[0]), (5, texts[1]), (9, texts[3])]
+
+
 def test_one_document_of_each_class_stays(spark):
     rng = random.Random(3)
     long = words(rng, 2000)

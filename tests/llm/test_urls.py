@@ -1,7 +1,9 @@
 import random
+import time
 
 from pyspark.sql import functions as F
 
+from tablewright.llm import urls
 from tablewright.llm.urls import RULES, build_cascade, is_listed, judge_urls
 
 
@@ -37,6 +39,26 @@ def test_verdicts_equal_slow_version(spark):
     assert judge_urls(pages.limit(0), rules).collect() == []
 
 
+def test_unlisted_urls_are_allowed_whatever_the_list(spark, monkeypatch):
+    """With one bit per key, most lists let any key pass the first filter, also none."""
+    monkeypatch.setattr(urls, "MOST_KEYS", 8)  # and lists take several cascades
+    for seed in range(4):
+        hosts = [f"h{seed}x{i}.org/" for i in range(20)]
+        rules = spark.createDataFrame([(h, "block") for h in hosts], "key string, verdict string")
+        pages = spark.createDataFrame([(i, f"http://{h}a") for i, h in enumerate([*hosts, "other.net/", "x.org/"])], "page_id int, url string")
+        got = [r.verdict for r in judge_urls(pages, rules, 1).orderBy("page_id").collect()]
+        assert got == ["block"] * 20 + ["allow"] * 2
+
+
+def test_long_urls_take_no_longer(spark):
+    rules = spark.createDataFrame(list(RULES.items()), "key string, verdict string")
+    long = ["http://a.net/es/" + "x/" * 500_000, "http://" + "a." * 500_000 + "net/fr/"]
+    pages = spark.createDataFrame(list(enumerate(long)), "page_id int, url string")
+    began = time.monotonic()
+    assert [r.rule for r in judge_urls(pages, rules).orderBy("page_id").collect()] == ["net/es/", "net/fr/"]
+    assert time.monotonic() - began < 60
+
+
 def test_cascade_is_exact_over_its_keys(spark):
     rng = random.Random(13)
     keys = [f"{rng.getrandbits(40):x}" for _ in range(5000)]
