@@ -1,16 +1,22 @@
 """Personal data replaced by keyed surrogates of the same type and format.
 
-Detected entities are e-mail addresses, IPv4 addresses, telephone numbers (national
-ones as written in English, French, German and Spanish), card and social-security numbers, access tokens, and people named after a form of address.
+Detected entities are e-mail addresses, IPv4 and IPv6 addresses, telephone numbers
+(national ones as written in English, French, German and Spanish), card and
+social-security numbers, IBANs, access tokens, and people named after a form of address.
 A surrogate is a keyed hash of what the entity *is* (its canonical form: digits of
 a number, lower case of an address), written the way it was *mentioned* (spaces,
 brackets, capitals, script).  One entity thus has one surrogate everywhere, and
 nothing needs to be remembered between documents.
 
-What a hash cannot promise is distinctness.  So all distinct entities are checked
-against each other once: where two would get one surrogate, or a surrogate is a
-real entity of the corpus, the later one by canonical form gets another try, until
-none clashes.  Only these few exceptions are joined back to the texts.
+Numbers and IPv4 addresses are few per format, and a corpus may hold most of them.
+They are therefore shuffled within their format by a keyed permutation: distinct
+ones stay distinct and none stays itself, without a search.  Such a surrogate may be
+another real number of the corpus, which is itself replaced wherever it stands.
+
+For the other types a hash cannot promise distinctness.  So their distinct entities
+are checked against each other once: where two would get one surrogate, or a surrogate
+is a real entity of the corpus, the later one by canonical form gets another try,
+until none clashes.  Only these few exceptions are joined back to the texts.
 """
 
 from __future__ import annotations
@@ -52,6 +58,10 @@ _PHONE = (
 PATTERNS = {
     "email": r"(?<![\p{L}\w.%+-])[\p{L}\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "token": r"(?<![0-9A-Za-z])(?=[A-Za-z_-]*\d)(?:[0-9a-f]{32,}|[0-9A-F]{32,}|(?:sk-|ghp_|AKIA)[0-9A-Za-z]{16,})(?![0-9A-Za-z])",
+    "iban": r"(?<![\p{L}\d])(?=[A-Z]{2}(?:[A-Z ]{0,6}\d){10})[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){2,6}(?: ?[0-9A-Z]{1,3})?(?![\p{L}\d])",
+    # Global, site and link addresses, which start with a full group; `a::b` in a program is none.
+    "ipv6": r"(?<![\p{L}\d:.])(?=[A-Fa-f:]*\d)(?i:[23][0-9a-f]{3}|f[cd][0-9a-f]{2}|fe[89ab][0-9a-f])"
+    r"(?:(?::[0-9A-Fa-f]{1,4}){7}|(?::[0-9A-Fa-f]{1,4}){0,5}::(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,5})?)(?![\p{L}\d]|:[\p{L}\d:])",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "card": r"(?<!\d)(?:\d{4}(?:[ -]\d{4}){3}|\d{13,19})(?!\d)",
@@ -63,6 +73,9 @@ _ANY = r"(?:(?<!\p{L})|(?!\p{L}))(?:" + "|".join(PATTERNS.values()) + ")"
 # Every entity has a digit, an @ or a form of address; texts without any are done with one quick look.
 _HINT = r"[@\d]|" + _TITLE
 
+#: Types whose surrogates come from a permutation.
+PERMUTED = ("phone", "card", "ssn", "ip")
+
 _LATIN, _CYRILLIC, _GREEK = "bdfgklmnprstvzaeiou", "бдфгклмнпрствзаеиоу", "βδφγκλμνπρστωζαειου"
 
 
@@ -73,6 +86,8 @@ def _kind(mention: Column) -> Column:
         .when(mention.startswith("+"), "phone")
         .when(mention.rlike(r"^\p{Lu}\p{L}+\.? \p{Lu}"), "person")
         .when(mention.rlike(r"^\d{1,3}(?:\.\d{1,3}){3}$"), "ip")
+        .when(mention.rlike(r"^[0-9A-Fa-f]{4}:"), "ipv6")
+        .when(mention.rlike(r"^[A-Z]{2}\d{2}(?: ?[0-9A-Z]){8,27}$"), "iban")
         .when(mention.rlike(r"^\d{3}-\d{2}-\d{4}$"), "ssn")
         .when(mention.rlike(r"^(?:\d[ -]?){13,19}$"), "card")
         .when(mention.rlike(r"^[\d ()./-]{7,25}$"), "phone")
@@ -90,10 +105,19 @@ def _canonical(kind: Column, mention: Column) -> Column:
         F.when(kind.isin("phone", "card", "ssn"), F.regexp_replace(mention, r"\D", ""))
         .when(kind == "person", F.concat(_gender(mention), F.lit(" "), F.lower(F.regexp_replace(mention, "^" + _TITLE, ""))))
         .when(kind == "ip", mention)
+        .when(kind == "iban", F.replace(mention, F.lit(" "), F.lit("")))
+        .when(kind == "ipv6", _all_groups(F.lower(mention)))
         .otherwise(F.lower(mention))
     )
 
 
+def _all_groups(address: Column) -> Column:
+    """An IPv6 address with all eight groups, without leading zeros."""
+    before, after = (F.filter(F.split(F.split_part(address, F.lit("::"), F.lit(i)), ":"), lambda g: g != "") for i in (1, 2))
+    zeros = F.array_repeat(F.lit("0"), F.lit(8) - F.size(before) - F.size(after))
+    return F.array_join(F.transform(F.concat(before, zeros, after), lambda g: F.regexp_replace(g, "^0+(?=.)", "")), ":")
+
+
 def _syllables(seed: Column, n: int) -> Column:
     """A name of ``n`` syllables, spelt by the hexadecimal digits of a hash."""
     consonants = F.translate(F.substring(seed, 1, n), "0123456789abcdef", "bdfgklmnprstvzmr")
@@ -101,6 +125,99 @@ def _syllables(seed: Column, n: int) -> Column:
     return F.concat(*[F.concat(F.substring(consonants, i, 1), F.substring(vowels, i, 1)) for i in range(1, n + 1)])
 
 
+def _permuted(key: str, form: Column, left: Column, right: Column, left_size: Column, right_size: Column) -> Column:
+    """A keyed permutation of the pairs ``left < left_size, right < right_size`` that leaves none in place.
+
+    Each round adds to one half a hash of the other, and can so be undone.  Four
+    rounds are done, then one half moves by at least one, then the four are undone.
+    """
+    start = F.struct(left.alias("l"), right.alias("r"), left_size.alias("ls"), right_size.alias("rs"))
+
+    def turn(a: Column, i: Column) -> Column:
+        on_left = i % 2 == 0
+        other = F.when(on_left, a["r"]).otherwise(a["l"])
+        seed = F.sha2(F.concat_ws("|", F.lit(key), form, F.abs(i).cast("string"), other.cast("string")).cast("binary"), 256)
+        number = F.conv(F.substring(seed, 1, 15), 16, 10).cast("bigint")
+        move = F.when(i == 0, number % (a["ls"] - 1) + 1).otherwise(number * F.signum(i).cast("bigint"))
+        return F.struct(
+            F.when(on_left, F.pmod(a["l"] + move, a["ls"])).otherwise(a["l"]).alias("l"),
+            F.when(on_left, a["r"]).otherwise(F.pmod(a["r"] + move, a["rs"])).alias("r"),
+            a["ls"].alias("ls"),
+            a["rs"].alias("rs"),
+        )
+
+    return F.aggregate(F.array(*map(F.lit, [1, 2, 3, 4, 0, -4, -3, -2, -1])), start, turn)
+
+
+def _then(value: Column, function) -> Column:
+    """``function(value)`` with ``value`` computed once, however often the function uses it."""
+    return F.element_at(F.transform(F.array(value), function), 1)
+
+
+def _check_sum(digits: Column) -> Column:
+    """Sum that the last digit of a card number makes a multiple of ten; ``digits`` are those before it."""
+    places = F.split(F.reverse(digits), "")
+    doubled = F.transform(places, lambda c, i: F.when(i % 2 == 0, F.translate(c, "0123456789", "0246813579")).otherwise(c).cast("int"))
+    return F.aggregate(doubled, F.lit(0), lambda a, d: a + d)
+
+
+def _other_number(key: str, kind: Column, digits: Column) -> Column:
+    """Another number of the same length.
+
+    Telephone numbers keep their first digit, as the country code is not told apart.
+    The last digit of a card number checks the others as well or badly as it did.
+    """
+    first = F.when(kind == "phone", F.substring(digits, 1, 1)).otherwise("")
+    free = (
+        F.when(kind == "phone", F.substring(digits, 2, 99))
+        .when(kind == "card", F.left(digits, F.length(digits) - 1))
+        .otherwise(digits)
+    )
+
+    def shuffled(free: Column) -> Column:
+        half = F.ceil(F.length(free) / 2).cast("int")
+        rest = F.length(free) - half
+        size = lambda n: F.rpad(F.lit("1"), n + 1, "0").cast("bigint")
+        left, right = F.left(free, half).cast("bigint"), F.concat(F.lit("0"), F.right(free, rest)).cast("bigint")
+        form = F.concat_ws("|", kind, F.length(free).cast("string"), first)
+        write = lambda p: F.concat(F.lpad(p["l"].cast("string"), half, "0"), F.lpad(p["r"].cast("string"), rest, "0"))
+        return _then(_permuted(key, form, left, right, size(half), size(rest)), write)
+
+    def checked(other: Column) -> Column:
+        last = F.pmod(F.right(digits, F.lit(1)).cast("int") + _check_sum(F.left(digits, F.length(digits) - 1)) - _check_sum(other), F.lit(10))
+        return F.concat(first, other, F.when(kind == "card", last.cast("string")).otherwise(""))
+
+    return _then(_then(free, shuffled), checked)
+
+
+def _other_address(key: str, address: Column) -> Column:
+    """Another IPv4 address."""
+    part = lambda i: F.split_part(address, F.lit("."), F.lit(i)).cast("bigint")
+    size = F.lit(1 << 16).cast("bigint")
+    other = _permuted(key, F.lit("ip"), part(1) * 256 + part(2), part(3) * 256 + part(4), size, size)
+    return _then(other, lambda p: F.concat_ws(".", *[x.cast("string") for h in (p["l"], p["r"]) for x in (F.floor(h / 256), h % 256)]))
+
+
+def _other_account(account: Column, digits: Column, letters: Column) -> Column:
+    """Another IBAN of the same country and form, with the check digits it needs."""
+    own = F.transform(
+        F.split(F.substring(account, 5, 99), ""),
+        lambda c, i: F.when(c.rlike(r"\d"), F.substring(digits, i + 1, 1)).otherwise(F.upper(F.substring(letters, i + 1, 1))),
+    )
+    country = F.left(account, F.lit(2))
+
+    def checked(own: Column) -> Column:
+        # Letters count as 10 to 35.
+        rest = F.aggregate(
+            F.split(F.concat(own, country, F.lit("00")), ""),
+            F.lit(0),
+            lambda a, c: F.when(c.rlike(r"\d"), a * 10 + F.ascii(c) - 48).otherwise(a * 100 + F.ascii(c) - 55) % 97,
+        )
+        return F.concat(country, F.lpad((F.lit(98) - rest).cast("string"), 2, "0"), own)
+
+    return _then(F.array_join(own, ""), checked)
+
+
 def _value(key: str, kind: Column, canonical: Column, attempt: Column) -> Column:
     """Canonical form of an entity's surrogate."""
 
@@ -110,9 +227,8 @@ def _value(key: str, kind: Column, canonical: Column, attempt: Column) -> Column
     seed = hashed(canonical)
     digits = F.translate(seed, "abcdef", "739164")
     length = F.length(canonical)
-    # The country code of a telephone number is not told apart here; the first digit stays as it is.
-    number = F.concat(F.when(kind == "phone", F.substring(canonical, 1, 1)).otherwise(""), digits)
-    octets = [F.conv(F.substring(seed, 2 * i + 1, 2), 16, 10) for i in range(4)]
+    # In the range kept for documentation.
+    groups = F.concat_ws(":", F.lit("2001:db8"), *[F.substring(seed, 4 * i + 1, 4) for i in range(6)])
     # Letters for letters and digits for digits; each further attempt is a digit longer.
     local = F.substring_index(canonical, "@", 1)
     letters = F.translate(seed, "0123456789abcdef", "etaoinshrdlucmfp")
@@ -125,7 +241,9 @@ def _value(key: str, kind: Column, canonical: Column, attempt: Column) -> Column
     site = F.conv(F.substring(hashed(F.substring_index(canonical, "@", -1)), 1, 3), 16, 10)
     email = F.concat(F.array_join(spelt, ""), F.substring(digits, F.lit(90), attempt), F.lit("@mail"), site, F.lit(".example.org"))
     names = F.split(canonical, " ")
-    family = _syllables(hashed(F.element_at(names, -1)), 4)
+    # Further attempts have longer names, so that there are always free ones.
+    family = hashed(F.element_at(names, -1))
+    family = F.when(attempt == 0, _syllables(family, 4)).otherwise(_syllables(family, 8))
     given = F.concat(
         _syllables(hashed(F.element_at(names, 2)), 2), F.when(F.element_at(names, 1) == "f", "na").otherwise("n")
     )
@@ -133,10 +251,12 @@ def _value(key: str, kind: Column, canonical: Column, attempt: Column) -> Column
     prefix = F.regexp_extract(canonical, "^(sk-|ghp_|akia)?", 1)
     return (
         F.when(kind == "email", email)
-        .when(kind == "ip", F.concat_ws(".", *octets))
+        .when(kind == "ip", _other_address(key, canonical))
+        .when(kind == "ipv6", F.regexp_replace(groups, ":0{1,3}", ":"))
+        .when(kind == "iban", _other_account(canonical, digits, letters))
         .when(kind == "person", person)
         .when(kind == "token", F.rpad(F.concat(prefix, seed), length, seed))
-        .otherwise(F.rpad(number, length, digits))
+        .otherwise(_other_number(key, kind, canonical))
     )
 
 
@@ -147,7 +267,7 @@ def _written(mention: Column, kind: Column, value: Column) -> Column:
         F.split(mention, ""),
         start,
         lambda a, c: F.when(
-            c.rlike(r"\d"), F.struct(F.concat(a["text"], F.substring(value, a["next"], 1)).alias("text"), (a["next"] + 1).alias("next"))
+            c.rlike(r"[\dA-Z]"), F.struct(F.concat(a["text"], F.substring(value, a["next"], 1)).alias("text"), (a["next"] + 1).alias("next"))
         ).otherwise(F.struct(F.concat(a["text"], c).alias("text"), a["next"].alias("next"))),
         lambda a: a["text"],
     )
@@ -160,7 +280,7 @@ def _written(mention: Column, kind: Column, value: Column) -> Column:
     )
     shouted = (mention == F.upper(mention)) & (mention != F.lower(mention))
     return (
-        F.when(kind.isin("phone", "card", "ssn"), number)
+        F.when(kind.isin("phone", "card", "ssn", "iban"), number)
         .when(kind == "person", F.concat(F.regexp_extract(mention, "^" + _TITLE, 0), script))
         .when(shouted, F.upper(value))
         .otherwise(value)
@@ -170,9 +290,11 @@ def _written(mention: Column, kind: Column, value: Column) -> Column:
 def clashes(entities: DataFrame, key: str) -> DataFrame:
     """Entities that need another than their first surrogate: ``(kind, canonical, attempt)``.
 
-    ``entities`` are distinct ``(kind, canonical)``.  Surrogates end up distinct
-    within a type, and none is an entity of the corpus, itself included.
+    ``entities`` are ``(kind, canonical)``.  Surrogates end up distinct within a type,
+    and none is an entity of the corpus, itself included.  Types with a permutation
+    never need this and are left out.
     """
+    entities = materialize(entities.where(~F.col("kind").isin(*PERMUTED)).distinct())
     tried = entities.withColumn("attempt", F.lit(0))
     real = entities.select("kind", F.col("canonical").alias("value"), F.struct(F.lit(-1).alias("attempt"), "canonical").alias("who"))
     while True:
@@ -194,8 +316,7 @@ def replace_entities(documents: DataFrame, key: str, text_column: str = "text")
     mentions = F.when(text.rlike(_HINT), F.regexp_extract_all(text, F.lit(_ANY), F.lit(0)))
     mentions = F.coalesce(mentions, F.array().cast("array<string>"))
     entities = documents.select(F.explode(F.array_distinct(mentions)).alias("m")).select(_kind(F.col("m")).alias("kind"), "m")
-    entities = materialize(entities.select("kind", _canonical(F.col("kind"), F.col("m")).alias("canonical")).distinct())
-    again = clashes(entities, key)
+    again = clashes(entities.select("kind", _canonical(F.col("kind"), F.col("m")).alias("canonical")), key)
 
     found = documents.withColumn("_mentions", mentions)
     if again.isEmpty():
