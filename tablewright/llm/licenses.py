@@ -2,17 +2,23 @@
 
 A block is a row of words half as long again as the template, across line breaks,
 since notices are wrapped and indented in many ways.  It contains the template if it
-has at least ``CONTAINMENT`` of its distinct words, among them the license's name and
-version where these tell licenses apart.  The join is exact.  Template
-words are ordered by the number of documents they occur in, rarest first; a text that
-misses all of the first few cannot reach the threshold, so only the others are looked
-at, and of those only texts that have enough of the template's words at all.
+has at least ``CONTAINMENT`` of its distinct words.  The join is exact and reports every
+such template.  Template words are ordered by the number of documents they occur in,
+rarest first; a block that misses all of the first few cannot reach the threshold.  So
+only texts with one of these are looked at (prefix filter), of those only texts that
+have enough of the template's words at all (length filter), and there only the words
+that stand within a block's length of a rare one (positional filter).
+
+Choosing labels is a step of its own: a template gives its label if some containing
+block also has the license's name and version, where the template has them.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from math import ceil
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -89,60 +95,89 @@ def with_names(words: list[bytes]) -> list[bytes]:
     return merged
 
 
-Index = dict[bytes, list[tuple[str, int, int, frozenset[bytes]]]]
+def notice_words(raw: bytes | None) -> list[bytes]:
+    """The bare words of a text, names of licenses merged."""
+    return with_names(bare_words(raw))
 
 
-def template_index(templates, frequency: dict[bytes, int], threshold: float) -> Index:
-    """Templates under each of the rare words one of which a text must have.
+class Template(NamedTuple):
+    """A notice to look for."""
 
-    Entries are the template's label, the words that a block must share, the
-    length of a block and the template's distinct words.
-    """
+    place: int  #: its place in the list of templates
+    label: str
+    need: int  #: distinct words that a block must share
+    length: int  #: words in a block
+    words: frozenset[bytes]
+    rare: frozenset[bytes]  #: the rarest, one of which a block must have
+    telling: frozenset[bytes]  #: names and numbers, which tell licenses apart
+
+
+class Match(NamedTuple):
+    """A template that some block of a text contains."""
+
+    place: int
+    label: str
+    share: float  #: of the template's words, in the best block
+    named_share: float  #: the same for blocks with its names and numbers; 0 if none reaches the threshold
+
+
+Index = dict[bytes, list[Template]]
+
+
+def template_index(templates, frequency: dict[bytes, int], threshold: float) -> Index:
+    """Templates under each of the rare words one of which a block must have."""
     index: Index = defaultdict(list)
-    for label, text in templates:
-        row = with_names(bare_words(text.encode()))
+    for place, (label, text) in enumerate(templates):
+        row = notice_words(text.encode())
         words = sorted(set(row), key=lambda w: (frequency.get(w, 0), w))
         need = ceil(threshold * len(words) - 1e-9)
-        for word in words[: len(words) - need + 1]:
-            index[word].append((label, need, len(row) * 3 // 2, frozenset(words)))
+        rare = words[: len(words) - need + 1]
+        telling = frozenset(word for word in words if b"-" in word or word.isdigit())
+        template = Template(place, label, need, len(row) * 3 // 2, frozenset(words), frozenset(rare), telling)
+        for word in rare:
+            index[word].append(template)
     return dict(index)
 
 
-def most_shared(words: list[bytes], length: int, template: frozenset[bytes]) -> int:
-    """The most distinct words of the template that stand within ``length`` words of the text.
-
-    Names and numbers of the template must be among them.
-    """
-    telling = {word for word in template if b"-" in word or word.isdigit()}
-    places = [i for i, word in enumerate(words) if word in template]
+def most_shared(words: list[bytes], template: Template) -> tuple[int, int]:
+    """The most distinct words of the template in one block, and the most in one with its names and numbers."""
+    places = [i for i, word in enumerate(words) if word in template.words]
+    rare = [i for i in places if words[i] in template.rare]
     inside: Counter[bytes] = Counter()
-    most = first = 0
+    most = named = first = 0
+    near = []
     for place in places:
+        after = bisect_left(rare, place - template.length + 1)
+        if after < len(rare) and rare[after] < place + template.length:
+            near.append(place)
+    for place in near:
         inside[words[place]] += 1
-        while places[first] <= place - length:
-            gone = words[places[first]]
+        while near[first] <= place - template.length:
+            gone = words[near[first]]
             inside[gone] -= 1
             if not inside[gone]:
                 del inside[gone]
             first += 1
-        if len(inside) > most and telling <= inside.keys():
-            most = len(inside)
-    return most
+        most = max(most, len(inside))
+        if len(inside) > named and template.telling <= inside.keys():
+            named = len(inside)
+    return most, named
 
 
-def contained_templates(words: list[bytes], index: Index) -> dict[str, float]:
-    """Labels of the templates that some block of the text contains, with the largest share found."""
-    found: dict[str, float] = {}
+def contained_templates(words: list[bytes], index: Index) -> list[Match]:
+    """All templates that some block of the text contains, in their order."""
     words = with_names(words)
     if index.keys().isdisjoint(words):
-        return found
+        return []
     distinct = set(words)
-    for label, need, length, template in {entry for word in index.keys() & distinct for entry in index[word]}:
-        if len(template & distinct) >= need:
-            shared = most_shared(words, length, template)
-            if shared >= need:
-                found[label] = max(found.get(label, 0.0), shared / len(template))
-    return found
+    found = []
+    for template in {entry for word in index.keys() & distinct for entry in index[word]}:
+        if len(template.words & distinct) >= template.need:
+            most, named = most_shared(words, template)
+            if most >= template.need:
+                size = len(template.words)
+                found.append(Match(template.place, template.label, most / size, named / size if named >= template.need else 0.0))
+    return sorted(found)
 
 
 def phrase_places(words: list[bytes], phrase: list[bytes]) -> list[int]:
@@ -155,15 +190,18 @@ def phrase_places(words: list[bytes], phrase: list[bytes]) -> list[int]:
 def scan_licenses(documents: DataFrame, templates=TEMPLATES, threshold: float = CONTAINMENT) -> DataFrame:
     """Add what :func:`license_scan_job` returns to documents with ``text``; null counts as empty.
 
+    ``matches`` has every template that a block of the text contains, with the share of
+    its words and whether its names and numbers are there; only these give a label.
     ``templates`` is a short list of notices that a person keeps, not a table that
     grows with the corpus.
     """
-    vocabulary = frozenset(word for _, text in templates for word in bare_words(text.encode()))
-    index = template_index(templates, document_frequency(documents, vocabulary), threshold)
+    vocabulary = frozenset(word for _, text in templates for word in notice_words(text.encode()))
+    index = template_index(templates, document_frequency(documents, vocabulary, notice_words), threshold)
     phrases = {label: phrase.encode().split() for label, phrase in PHRASES.items()}
 
     @F.pandas_udf(
-        "n_words bigint, n_base bigint, first_word bigint, last_word bigint, base_labels string, labels string, score double"
+        "n_words bigint, n_base bigint, first_word bigint, last_word bigint, base_labels string, labels string, score double,"
+        " matches array<struct<label:string,share:double,named:boolean>>"
     )
     def scan(texts: pd.Series) -> pd.DataFrame:
         rows = []
@@ -172,12 +210,13 @@ def scan_licenses(documents: DataFrame, templates=TEMPLATES, threshold: float =
             places = {label: phrase_places(words, phrase) for label, phrase in phrases.items()}
             base = sorted(label for label, found in places.items() if found)
             starts = [i for found in places.values() for i in found]
-            shares = contained_templates(words, index)
-            labels = sorted({*base, *shares})
-            score = 1.0 if base else max(shares.values(), default=0.0)
+            found = contained_templates(words, index)
+            labels = sorted({*base, *(m.label for m in found if m.named_share)})
+            score = 1.0 if base else max((m.named_share for m in found), default=0.0)
+            matches = [(m.label, m.share, m.named_share > 0) for m in found]
             ends = (min(starts), max(starts)) if starts else (None, None)
-            rows.append((len(words), len(starts), *ends, ",".join(base), ",".join(labels), score))
-        names = ["n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"]
+            rows.append((len(words), len(starts), *ends, ",".join(base), ",".join(labels), score, matches))
+        names = ["n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score", "matches"]
         return pd.DataFrame(rows, columns=names).astype({"first_word": "Int64", "last_word": "Int64"})
 
     rows = documents.withColumn("_scan", scan(as_bytes(F.col("text"))))

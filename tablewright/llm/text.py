@@ -11,7 +11,7 @@ do the work on whole texts without decoding them.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -65,7 +65,9 @@ def as_bytes(text: Column) -> Column:
     return text.cast("binary")
 
 
-def document_frequency(documents: DataFrame, vocabulary: frozenset[bytes]) -> dict[bytes, int]:
+def document_frequency(
+    documents: DataFrame, vocabulary: frozenset[bytes], words: Callable[[bytes | None], list[bytes]] = bare_words
+) -> dict[bytes, int]:
     """In how many documents each word of the vocabulary occurs; at most a row per word comes back."""
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
@@ -73,7 +75,7 @@ def document_frequency(documents: DataFrame, vocabulary: frozenset[bytes]) -> di
         seen: Counter[bytes] = Counter()
         for batch in batches:
             for raw in batch["raw"]:
-                seen.update(shared.value.intersection(bare_words(raw)))
+                seen.update(shared.value.intersection(words(raw)))
         yield pd.DataFrame({"word": list(seen), "n": list(seen.values())}).astype({"n": "int64"})
 
     counts = documents.select(as_bytes(F.col("text")).alias("raw")).mapInPandas(count, "word binary, n bigint")

@@ -19,19 +19,25 @@ def slow(text):
     places = {k: [i for i in range(len(found)) if found[i : i + len(p.split())] == p.split()] for k, p in PHRASES.items()}
     starts = sorted(i for p in places.values() for i in p)
     base = {k for k, p in places.items() if p}
-    shares = {}
+    shares, matches = {}, []
     row = merged(text)
     for label, template in TEMPLATES:
         length = len(merged(template)) * 3 // 2
         template = set(merged(template))
         telling = {w for w in template if "-" in w or w.isdigit()}
+        most, named = 0, False
         for i in range(len(row) if len(template & set(row)) >= 0.9 * len(template) else 0):
             block = template & set(row[i : i + length])
-            if len(block) >= 0.9 * len(template) and telling <= block:
-                shares[label] = max(len(block) / len(template), shares.get(label, 0))
+            if len(block) >= 0.9 * len(template):
+                most = max(most, len(block) / len(template))
+                if telling <= block:
+                    named = True
+                    shares[label] = max(len(block) / len(template), shares.get(label, 0))
+        if most:
+            matches.append((label, most, named))
     score = 1.0 if base else max(shares.values(), default=0.0)
     ends = (starts[0], starts[-1]) if starts else (None, None)
-    return len(found), len(starts), *ends, ",".join(sorted(base)), ",".join(sorted(base | set(shares))), score
+    return len(found), len(starts), *ends, ",".join(sorted(base)), ",".join(sorted(base | set(shares))), score, matches
 
 
 def test_equals_slow_version(spark):
@@ -44,7 +50,7 @@ def test_equals_slow_version(spark):
         rng.shuffle(part)
         texts.append(" ".join([*rng.choices(pool, k=rng.randint(0, 30)), "\n", *part[: rng.randint(len(part) - 3, len(part))]]))
     docs = documents(spark, texts).withColumn("labels", F.lit("own"))
-    names = ["n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"]
+    names = ["n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score", "matches"]
     assert [tuple(r) for r in scan_licenses(docs).orderBy("doc_id").select(names).collect()] == [slow(t) for t in texts]
     assert scan_licenses(docs.limit(0)).collect() == []
 
@@ -87,3 +93,10 @@ copyright notice and this permission notice appear in all copies."""
         "a free program under the terms of its author": "",
     }
     assert labels(spark, *texts) == list(texts.values())
+
+
+def test_notice_of_another_version_is_reported_without_label(spark):
+    text = "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.1."
+    row = scan_licenses(documents(spark, [text])).first()
+    assert row.labels == "" and [(m.label, m.named) for m in row.matches] == [("mpl-2", False)]
+    assert 0.9 <= row.matches[0].share < 1
