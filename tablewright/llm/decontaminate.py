@@ -8,9 +8,11 @@ position in the window bounds where the window would start and end, and the word
 there are compared with the window's.
 
 Benchmarks are small beside the corpus but have no size limit: they are indexed in
-blocks of bounded size, and each document is held against every block in one scan.
-Documents are never shuffled, so a passage that half the corpus repeats costs its
-readers nothing more.
+blocks of bounded size, one at a time.  A task holds documents against one block, so
+its memory does not grow with the benchmark.  With one block, documents are scanned
+once and never shuffled, so a passage that half the corpus repeats costs its readers
+nothing more.  With several, each has a scan of its own, and what they find is joined
+back to the documents by a digest of the text.
 """
 
 from __future__ import annotations
@@ -19,10 +21,12 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.text import as_bytes, bare_words, document_frequency, read_table
+from tablewright.llm.text import BROADCAST_ROWS, as_bytes, bare_words, document_frequency, read_table
+from tablewright.session import materialize
 
 #: Bytes of benchmark text in one block; its index takes about forty times as much memory.
 BLOCK_BYTES = 4 << 20
@@ -87,8 +91,22 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[str, bytes]]]:
         yield [(row.item, bytes(row.raw)) for row in part.distinct().collect()]
 
 
-def passage_column(documents: DataFrame, benchmark: DataFrame, window_words: int = 10) -> Column:
-    """For the ``text`` of documents: ``n_words`` and ``passages`` (array of start, end, item).
+def _scan(text: Column, index: Broadcast[Index] | None) -> Column:
+    """``n_words`` of each text and its ``passages`` from one block of the benchmark."""
+
+    @F.pandas_udf("n_words bigint, passages array<struct<start:int,end:int,item:string>>")
+    def scan(texts: pd.Series) -> pd.DataFrame:
+        rows = []
+        for raw in texts:
+            words = bare_words(raw)
+            rows.append((len(words), passages(words, index.value) if index else []))
+        return pd.DataFrame(rows, columns=["n_words", "passages"])
+
+    return scan(as_bytes(text))
+
+
+def with_passages(documents: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
+    """Documents with a column ``_scan``: ``n_words`` and ``passages`` (array of start, end, item).
 
     Null texts have no words, and neither have null items.  Repeated items count
     once; items without an id count as one item named by an empty text.
@@ -100,28 +118,35 @@ def passage_column(documents: DataFrame, benchmark: DataFrame, window_words: int
         vocabulary = frozenset(word for window in windows for word in window)
         if windows:
             shared.append(context.broadcast(index_by_rarest(windows, document_frequency(documents, vocabulary))))
-
-    @F.pandas_udf("n_words bigint, passages array<struct<start:int,end:int,item:string>>")
-    def scan(texts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for raw in texts:
-            words = bare_words(raw)
-            rows.append((len(words), [p for index in shared for p in passages(words, index.value)]))
-        return pd.DataFrame(rows, columns=["n_words", "passages"])
-
-    return scan(as_bytes(F.col("text")))
+    text = F.col("text")
+    if len(shared) < 2:
+        return documents.withColumn("_scan", _scan(text, shared[0] if shared else None))
+
+    found = None
+    for index in shared:
+        part = documents.select(F.sha2(text.cast("binary"), 256).alias("_digest"), _scan(text, index)["passages"].alias("found"))
+        part = part.select("_digest", F.explode("found").alias("passage")).distinct()
+        found = found.unionByName(part) if found else part
+    found = materialize(found)
+    by_text = found.groupBy("_digest").agg(F.collect_set("passage").alias("_passages"))
+    if found.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
+        by_text = F.broadcast(by_text)
+    rows = documents.withColumn("_digest", F.sha2(text.cast("binary"), 256)).join(by_text, "_digest", "left")
+    n_words = _scan(text, None)["n_words"]
+    scan = F.struct(n_words.alias("n_words"), F.coalesce("_passages", F.array()).alias("passages"))
+    return rows.select(*[F.col(c) for c in documents.columns if c != "_scan"], scan.alias("_scan"))
 
 
 def clean_documents(documents: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
     """The documents without any benchmark window, unchanged."""
-    return documents.where(F.size(passage_column(documents, benchmark, window_words)["passages"]) == 0)
+    clean = with_passages(documents, benchmark, window_words).where(F.size("_scan.passages") == 0)
+    return clean.select(documents.columns)
 
 
 def contamination_job(spark: SparkSession, root: str) -> DataFrame:
     """Per document, the words inside benchmark windows and the items they come from."""
-    documents = read_table(spark, root, "documents")
-    scan = passage_column(documents, read_table(spark, root, "benchmark"))
-    found = documents.select("doc_id", scan.alias("scan")).select("doc_id", "scan.*")
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    found = with_passages(documents, read_table(spark, root, "benchmark")).select("doc_id", "_scan.*")
     # Words covered by passages in order of their start: each adds what lies past the furthest end so far.
     covered = F.aggregate(
         F.sort_array("passages"),

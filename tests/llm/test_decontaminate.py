@@ -51,11 +51,16 @@ def test_equals_slow_version(spark, tmp_path, monkeypatch):
         assert [tuple(r)[1:] for r in contamination_job(spark, str(tmp_path)).orderBy("doc_id").collect()] == want
 
 
-def test_clean_documents_stay_unchanged(spark):
+def test_clean_documents_stay_unchanged(spark, monkeypatch):
     item = " ".join(words(random.Random(5), 15))
     docs = documents(spark, [*ODD_TEXTS, item, "clean"]).withColumns({"passages": F.lit(1), "_n": F.lit(2)})
     got = clean_documents(docs, spark.createDataFrame([(1, item)], ITEMS))
     assert got.columns == docs.columns
     assert sorted(got.collect(), key=lambda r: r.doc_id) == sorted(docs.where("doc_id != 6").collect(), key=lambda r: r.doc_id)
     assert clean_documents(docs, spark.createDataFrame([], ITEMS)).count() == docs.count()
+    monkeypatch.setattr(decontaminate, "BLOCK_BYTES", 20)  # several blocks
+    more = spark.createDataFrame([(i, w) for i, w in enumerate([item, "x " * 12, "y " * 12, "z " * 12])], ITEMS)
+    again = clean_documents(docs, more)
+    assert again.columns == docs.columns
+    assert {r.doc_id for r in again.collect()} == {r.doc_id for r in got.collect()}
     assert clean_documents(docs.limit(0), spark.createDataFrame([(1, item)], ITEMS)).count() == 0
