@@ -10,6 +10,8 @@ port) is shuffled and aggregated, never broadcast.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -149,6 +151,39 @@ def visa_mix_by_state(fact: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("arrivals") / F.sum("arrivals").over(state))
 
 
+def overstay_report(fact: DataFrame, as_of: date | None = None) -> DataFrame:
+    """Visitors per country and visa class who left after their last permitted day, or are
+    still here after it.
+
+    Whoever has no departure is overdue if that day lies before ``as_of``, by default the
+    latest arrival.  Arrivals without a last day (``no_limit``) count in neither, and not
+    in the rate.
+    """
+    text = F.when(F.col("dtaddto").rlike(r"\A[0-9]{8}\z"), F.regexp_replace("dtaddto", "(..)(..)(....)", "$3-$1-$2"))
+    start = F.lit("1960-01-01").cast("date")
+    group = ["country_name", "visa_type"]
+    # One row per group and last day: who is overdue can be told once the latest arrival is known.
+    per_day = materialize(
+        fact.withColumn("last_day", F.datediff(text.try_cast("date"), start))
+        .groupBy(*group, "last_day")
+        .agg(
+            F.count(F.lit(1)).alias("arrivals"),
+            F.count_if(F.col("depdate") > F.col("last_day")).alias("left_late"),
+            F.count_if(F.col("depdate").isNull()).alias("present"),
+            F.max("arrdate").alias("latest"),
+        )
+    )
+    today = F.datediff(F.lit(as_of), start) if as_of else F.lit(per_day.agg(F.max("latest")).first()[0]).cast("double")
+    counts = per_day.groupBy(*group).agg(
+        F.sum("arrivals").alias("arrivals"),
+        F.sum(F.when(F.col("last_day").isNull(), F.col("arrivals")).otherwise(0)).alias("no_limit"),
+        F.sum("left_late").alias("left_late"),
+        F.sum(F.when(F.col("last_day") < today, F.col("present")).otherwise(0)).alias("overdue"),
+    )
+    rate = F.try_divide(F.col("left_late") + F.col("overdue"), F.col("arrivals") - F.col("no_limit"))
+    return counts.withColumn("overstay_rate", rate)
+
+
 def decode_loss_report(union: DataFrame, countries: DataFrame, visas: DataFrame, fact: DataFrame) -> DataFrame:
     """Rows lost to unknown codes and merged by duplicate removal in the decode step."""
     known_c = countries.where(F.col("country_code").isNotNull()).select(
@@ -405,6 +440,10 @@ def arrivals_decode_loss_report_job(spark: SparkSession, root: str) -> DataFrame
     return decode_loss_report(union, countries, visas, decode_arrivals(union, countries, visas))
 
 
+def overstay_report_job(spark: SparkSession, root: str, as_of: date | None = None) -> DataFrame:
+    return overstay_report(fact_arrivals_from(spark, root), as_of)
+
+
 def port_arrivals_forecast_job(spark: SparkSession, root: str) -> DataFrame:
     return port_arrivals_forecast(fact_arrivals_from(spark, root))
 
@@ -582,3 +621,15 @@ ARRIVALS_WAREHOUSE_LOAD_SQL = f"""
 SELECT DATE '1960-01-01' + CAST(arrdate AS INTEGER) AS arrival_date, i94port AS port_code, country_code, visa_code,
        count(*) AS arrivals
 FROM ({FACT_ARRIVALS_SQL}) GROUP BY ALL"""
+
+OVERSTAY_REPORT_SQL = f"""
+WITH f AS (
+  SELECT *, CASE WHEN regexp_full_match(dtaddto, '[0-9]{{8}}') THEN
+           TRY_CAST(dtaddto[5:8] || '-' || dtaddto[1:2] || '-' || dtaddto[3:4] AS DATE) - DATE '1960-01-01' END AS last_day,
+         max(arrdate) OVER () AS today
+  FROM ({FACT_ARRIVALS_SQL}))
+SELECT country_name, visa_type, count(*) AS arrivals, count(*) FILTER (WHERE last_day IS NULL) AS no_limit,
+       count(*) FILTER (WHERE depdate > last_day) AS left_late,
+       count(*) FILTER (WHERE depdate IS NULL AND last_day < today) AS overdue,
+       count(*) FILTER (WHERE depdate > last_day OR (depdate IS NULL AND last_day < today)) / nullif(count(last_day), 0) AS overstay_rate
+FROM f GROUP BY country_name, visa_type"""

@@ -185,14 +185,8 @@ _WAREHOUSE_TEXT = 255
 _REFRESH_TEXT = 256
 
 
-def stage_events(events: DataFrame, profile: str = "warehouse") -> Conformed:
-    """Typed staging of every log event, by field name; overlong text is rejected.
-
-    ``warehouse``: length decimal(18,6) (extra digits cut), registration double,
-    text up to 255 characters (method 25, user_agent 512, gender 1).
-    ``refresh``: length and registration decimal(18,0) cut toward zero, all text
-    up to 256 characters.
-    """
+def event_fields(profile: str) -> list[Field]:
+    """The columns of staged log events, see :func:`stage_events`."""
     if profile == "warehouse":
         lim = {"method": 25, "user_agent": 512, "gender": 1}
         text_limit = _WAREHOUSE_TEXT
@@ -209,7 +203,7 @@ def stage_events(events: DataFrame, profile: str = "warehouse") -> Conformed:
     def text(name: str, source: str) -> Field:
         return Field(name, F.col(source), lim.get(name, text_limit))
 
-    fields = [
+    return [
         text("artist", "artist"),
         text("auth", "auth"),
         text("first_name", "firstName"),
@@ -229,7 +223,17 @@ def stage_events(events: DataFrame, profile: str = "warehouse") -> Conformed:
         text("user_agent", "userAgent"),
         Field("user_id", int_or_null("userId")),
     ]
-    return conform(events, fields, ["source_file", "line_no"])
+
+
+def stage_events(events: DataFrame, profile: str = "warehouse") -> Conformed:
+    """Typed staging of every log event, by field name; overlong text is rejected.
+
+    ``warehouse``: length decimal(18,6) (extra digits cut), registration double,
+    text up to 255 characters (method 25, user_agent 512, gender 1).
+    ``refresh``: length and registration decimal(18,0) cut toward zero, all text
+    up to 256 characters.
+    """
+    return conform(events, event_fields(profile), ["source_file", "line_no"])
 
 
 #: Where each log field is found in a raw JSON log line, in log order.
@@ -697,8 +701,8 @@ _WAREHOUSE_LIMITS = {
     "artist": 255, "auth": 255, "firstName": 255, "gender": 1, "lastName": 255, "level": 255,
     "location": 255, "method": 25, "page": 255, "song": 255, "userAgent": 512,
 }
-_FITS_WAREHOUSE = " AND ".join(f"coalesce(length({c}), 0) <= {n}" for c, n in _WAREHOUSE_LIMITS.items())
-_FITS_REFRESH = " AND ".join(f"coalesce(length({c}), 0) <= 256" for c in _WAREHOUSE_LIMITS)
+FITS_WAREHOUSE_SQL = " AND ".join(f"coalesce(length({c}), 0) <= {n}" for c, n in _WAREHOUSE_LIMITS.items())
+FITS_REFRESH_SQL = " AND ".join(f"coalesce(length({c}), 0) <= 256" for c in _WAREHOUSE_LIMITS)
 _SONG_TEXT = ["artist_id", "artist_location", "artist_name", "song_id", "title"]
 _SONG_FITS = " AND ".join(f"coalesce(length({c}), 0) <= 256" for c in _SONG_TEXT)
 # Cut a double's text to at most 6 decimals (toward zero), then read it as a decimal.
@@ -713,12 +717,12 @@ _STAGE_COMMON = """artist, auth, firstName AS first_name, gender, CAST(itemInSes
 STAGE_EVENTS_WAREHOUSE_SQL = (
     "SELECT "
     + _STAGE_COMMON.format(length=_CUT6.format(x="length"), registration="registration")
-    + f" FROM event_log WHERE {_FITS_WAREHOUSE}"
+    + f" FROM event_log WHERE {FITS_WAREHOUSE_SQL}"
 )
 STAGE_EVENTS_REFRESH_SQL = (
     "SELECT "
     + _STAGE_COMMON.format(length=_CUT0.format(x="length"), registration=_CUT0.format(x="registration"))
-    + f" FROM event_log WHERE {_FITS_REFRESH}"
+    + f" FROM event_log WHERE {FITS_REFRESH_SQL}"
 )
 
 STAGE_SONGS_SQL = f"""
@@ -749,7 +753,7 @@ MATCHED_PLAYS_SQL = (
 )
 
 FACT_PLAYS_REFRESH_SQL = f"""
-WITH se AS (SELECT * FROM event_log WHERE page = 'NextSong' AND {_FITS_REFRESH}),
+WITH se AS (SELECT * FROM event_log WHERE page = 'NextSong' AND {FITS_REFRESH_SQL}),
 ss AS (SELECT * FROM song_catalog WHERE {_SONG_FITS})
 SELECT md5(CAST(CAST(se.sessionId AS INTEGER) AS VARCHAR)
            || strftime({_TRUNC.format(ms='se.ts')}, '%Y-%m-%d %H:%M:%S')) AS playid,
