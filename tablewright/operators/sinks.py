@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 
 def parquet_overwrite(df: DataFrame, path: str) -> None:
@@ -48,15 +48,20 @@ def parquet_write_once(df: DataFrame, path: str, by: list[str] | None = None) ->
 
 
 def keyed_table_write(df: DataFrame, path: str, key: list[str], clustering: list[str]) -> None:
-    """Lay a table out for lookups of one key: range-partitioned and sorted by key
-    plus clustering columns (so a key with very many rows is split over files), so Parquet row-group statistics let a lookup of
-    one key skip almost every file and row group."""
-    (
-        df.repartitionByRange(*key, *clustering)
-        .sortWithinPartitions(*key, *clustering)
-        .write.mode("overwrite")
-        .parquet(path)
-    )
+    """Lay a table out for lookups of one key.
+
+    It is range-partitioned and sorted by key plus clustering columns (so a key with
+    very many rows is split over files), so row-group statistics let a lookup skip
+    almost every file and row group.  Text keys also get Bloom filters: a key that is
+    not stored, but lies between two that are, then reads nothing.  Their size follows
+    the number of distinct values.
+    """
+    writer = df.repartitionByRange(*key, *clustering).sortWithinPartitions(*key, *clustering).write.mode("overwrite")
+    writer = writer.option("parquet.bloom.filter.adaptive.enabled", "true")
+    for name in key:
+        if isinstance(df.schema[name].dataType, StringType):
+            writer = writer.option(f"parquet.bloom.filter.enabled#{name}", "true")
+    writer.parquet(path)
 
 
 def csv_export_quoted(df: DataFrame, path: str) -> None:
