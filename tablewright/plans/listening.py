@@ -30,13 +30,12 @@ def song_recommendations(events: DataFrame, k: int = 10) -> DataFrame:
     grow with the square of a session's songs; one listener plays a session, so it has
     as many songs as one can hear in a sitting, however large the log.
     """
-    heard = plays(events).where("artist IS NOT NULL AND song IS NOT NULL").select("sessionId", "artist", "song").distinct()
-    heard = materialize(heard)
-    songs = materialize(sequence_id(heard.select("artist", "song").distinct(), "id", ["artist", "song"]))
-    numbered = heard.join(songs, ["artist", "song"]).select("sessionId", "id")
+    heard = plays(events).where("artist IS NOT NULL AND song IS NOT NULL").select("sessionId", "artist", "song")
+    songs = sequence_id(heard.select("artist", "song").distinct(), "id", ["artist", "song"])
+    numbered = heard.distinct().join(songs, ["artist", "song"]).select("sessionId", "id")
     pairs = numbered.withColumnRenamed("id", "a").join(numbered.withColumnRenamed("id", "b"), "sessionId").where("a < b")
-    shared = materialize(pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("sessions")))
-    both = shared.unionByName(shared.select(F.col("b").alias("a"), F.col("a").alias("b"), "sessions"))
+    shared = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("sessions"))
+    both = shared.select("sessions", F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
     best = Window.partitionBy("a").orderBy(F.desc("sessions"), "b")
     ranked = both.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     others = songs.select(F.col("id").alias("b"), F.col("artist").alias("other_artist"), F.col("song").alias("other_song"))
