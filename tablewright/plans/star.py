@@ -40,7 +40,7 @@ from tablewright.operators.conform import Conformed, Field, conform, store_rejec
 from tablewright.operators.ids import sequence_id
 from tablewright.operators.merge import first_per_key
 from tablewright.operators.relational import lookup_first, top_k
-from tablewright.session import scratch_path
+from tablewright.session import scratch_path, stored
 from tablewright.sources.tables import EVENT_FIELDS_DDL, SONG_FIELDS_DDL, read_table
 
 PLAY_ORDER = ["ts", "sessionId", "itemInSession", "source_file", "line_no"]
@@ -269,7 +269,8 @@ def _fields_by_path(lines: DataFrame, paths: dict[str, str], numbers: dict[str,
         values.append(value.alias(name))
         misfits.append(F.when(wrong, F.lit(re.sub("([A-Z])", r"_\1", name).lower())))
     parsed = lines.select("source_file", "line_no", F.try_parse_json("line").alias("_json"))
-    return parsed.select("source_file", "line_no", *values, F.concat_ws(",", *misfits).alias("reason"))
+    # Stored, as later filters on fields would otherwise move into this step and parse each line again for every field.
+    return stored(parsed.select("source_file", "line_no", *values, F.concat_ws(",", *misfits).alias("reason")), "parsed_lines")
 
 
 def _staged_lines(fields: DataFrame, stage: Callable[[DataFrame], Conformed]) -> Conformed:

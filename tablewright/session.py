@@ -42,6 +42,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/tablewright/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder and return it as read from there, so that later steps do not compute it again."""
+    folder = scratch_path(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Reliably checkpoint ``df`` (eagerly) and return the checkpointed frame.
 
