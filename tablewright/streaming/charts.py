@@ -1,11 +1,13 @@
 """Keep a chart of each hour's most played songs while play events stream in.
 
 Events may come late, out of order and more than once.  Each micro-batch keeps its plays
-in a table with a folder per day, then ranks the hours of the days it touches anew from
-all plays kept for them; other days are neither read nor written.  An event thus counts
-in its own hour however late it comes, and its copies are seen wherever they arrive.
+in a table with a folder per day.  After the last one, the hours of the days that they
+touch are ranked anew from all plays kept for them; other days are neither read nor
+written.  An event thus counts in its own hour however late it comes, and its copies are
+seen wherever they arrive.  Late events reach back to many days, so ranking after each
+batch would rank nearly all plays again every time.
 Progress lives in the stream checkpoint.  A batch that is replayed after a failure
-replaces its own plays and ranks the same days again.
+replaces its own plays; days of a run that stopped before ranking are ranked by the next.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from tablewright.functions.time import epoch_exact
 from tablewright.operators.sinks import parquet_replace_partitions, read_parquet_or_none
 from tablewright.plans.star import plays
 from tablewright.sources.tables import EVENT_FIELDS_DDL, SCHEMAS
+from tablewright.streaming.progress import mark, pending
 
 CHART_SCHEMA = "hour_start timestamp_ntz, rank int, artist string, song string, plays bigint"
 _EVENT_FIELDS = [field.split()[0] for field in EVENT_FIELDS_DDL.split(", ")]
@@ -49,13 +52,6 @@ def hourly_charts_stream(
     def fold(batch: DataFrame, batch_id: int) -> None:
         rows = plays(batch).select(*_EVENT_FIELDS, epoch_exact("ts").cast("date").alias("day"), F.lit(batch_id).alias("batch"))
         parquet_replace_partitions(rows, f"{out}/plays", ["day", "batch"])
-        kept = read_parquet_or_none(spark, f"{out}/plays", rows.schema)
-        if kept is None:
-            return
-        # A value per day: those that a few log files reach back to.
-        days = [r.day for r in kept.where(F.col("batch") == batch_id).select("day").distinct().collect()]
-        charts = hourly_charts(kept.where(F.col("day").isin(days)), k)
-        parquet_replace_partitions(charts.withColumn("day", F.col("hour_start").cast("date")), f"{out}/charts", ["day"])
 
     query = (
         stream.writeStream.foreachBatch(fold)
@@ -64,6 +60,17 @@ def hourly_charts_stream(
         .start()
     )
     query.awaitTermination()
+    kept = read_parquet_or_none(spark, f"{out}/plays", f"{EVENT_FIELDS_DDL}, day date, batch int")
+    if kept is None:
+        return
+    fresh, last = pending(spark, kept, "batch", f"{out}/_ranked")
+    if last is None:
+        return
+    # A value per day that the log spans, at most.
+    days = [r.day for r in fresh.select("day").distinct().collect()]
+    charts = hourly_charts(kept.where(F.col("day").isin(days)), k)
+    parquet_replace_partitions(charts.withColumn("day", F.col("hour_start").cast("date")), f"{out}/charts", ["day"])
+    mark(spark, last, f"{out}/_ranked")
 
 
 def read_hourly_charts(spark: SparkSession, out: str) -> DataFrame:

@@ -34,3 +34,23 @@ def counted(monkeypatch, module, name):
     calls, function = [], getattr(module, name)
     monkeypatch.setattr(module, name, lambda *args: calls.append(1) or function(*args))
     return calls
+
+
+def test_hours_are_ranked_once_a_run(spark, tmp_path, monkeypatch):
+    ranked = counted(monkeypatch, charts, "hourly_charts")
+    events = make_events(spark, [dict(line_no=i, artist="A", song="S", sessionId=i, ts=0) for i in range(6)])
+    events.repartition(3).write.parquet(f"{tmp_path}/landing")
+    for runs in (1, 1):  # the second run finds nothing new
+        charts.hourly_charts_stream(spark, f"{tmp_path}/landing", f"{tmp_path}/out", f"{tmp_path}/progress")
+        assert len(ranked) == runs
+    assert [r.plays for r in charts.read_hourly_charts(spark, f"{tmp_path}/out").collect()] == [6]
+
+
+def test_ranking_that_failed_is_made_up_for(spark, tmp_path, monkeypatch):
+    make_events(spark, [dict(artist="A", song="S", ts=0)]).write.parquet(f"{tmp_path}/landing")
+    load = lambda: charts.hourly_charts_stream(spark, f"{tmp_path}/landing", f"{tmp_path}/out", f"{tmp_path}/progress")
+    with monkeypatch.context() as cut, pytest.raises(ZeroDivisionError):
+        cut.setattr(charts, "hourly_charts", lambda *args: 1 / 0)
+        load()
+    load()
+    assert charts.read_hourly_charts(spark, f"{tmp_path}/out").count() == 1
