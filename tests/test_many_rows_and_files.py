@@ -30,6 +30,14 @@ def test_lines_are_parsed_once(spark):
     assert not any("parse_json" in plan(part) for part in staged)
 
 
+def test_small_files_are_opened_once(spark, tmp_path):
+    (tmp_path / "a.json").write_text('{"song_id": "S"}\n')
+    songs = json_tree_scan(spark, str(tmp_path), SONG_FIELDS_DDL, with_position=True, small_files=True)
+    lines = numbered_lines(spark, str(tmp_path))
+    assert [(r.song_id, r.source_file[-7:]) for r in songs.collect()] == [("S", "/a.json")]
+    assert all(f.endswith(".parquet") for part in (songs, lines) for f in part.inputFiles())
+
+
 def counted(monkeypatch, module, name):
     calls, function = [], getattr(module, name)
     monkeypatch.setattr(module, name, lambda *args: calls.append(1) or function(*args))
