@@ -20,6 +20,10 @@ from tablewright.session import materialize
 from tablewright.sources.tables import read_table
 
 
+#: Songs heard in sessions that one task pairs; some 35 times as many pairs.
+_HEARD_PER_TASK = 50_000
+
+
 def song_recommendations(events: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` songs that share most listening sessions with each song.
 
@@ -28,16 +32,19 @@ def song_recommendations(events: DataFrame, k: int = 10) -> DataFrame:
     Songs are numbered in the order of their text, so pairs are pairs of numbers and
     ties are broken by number.  Each pair is counted once, from its lower song.  Pairs
     grow with the square of a session's songs; one listener plays a session, so it has
-    as many songs as one can hear in a sitting, however large the log.
+    as many songs as one can hear in a sitting, however large the log.  The number of
+    tasks follows the number of songs heard, so that a task's share does not grow.
     """
     heard = plays(events).where("artist IS NOT NULL AND song IS NOT NULL").select("sessionId", "artist", "song")
     songs = sequence_id(heard.select("artist", "song").distinct(), "id", ["artist", "song"])
-    numbered = heard.distinct().join(songs, ["artist", "song"]).select("sessionId", "id")
+    numbered = materialize(heard.distinct().join(songs, ["artist", "song"]).select("sessionId", "id"))
+    tasks = max(int(events.sparkSession.conf.get("spark.sql.shuffle.partitions")), numbered.count() // _HEARD_PER_TASK)
+    numbered = numbered.repartition(tasks, "sessionId")
     pairs = numbered.withColumnRenamed("id", "a").join(numbered.withColumnRenamed("id", "b"), "sessionId").where("a < b")
-    shared = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("sessions"))
+    shared = pairs.repartition(tasks, "a", "b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("sessions"))
     both = shared.select("sessions", F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
     best = Window.partitionBy("a").orderBy(F.desc("sessions"), "b")
-    ranked = both.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    ranked = both.repartition(tasks, "a").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     others = songs.select(F.col("id").alias("b"), F.col("artist").alias("other_artist"), F.col("song").alias("other_song"))
     named = ranked.join(songs.withColumnRenamed("id", "a"), "a").join(others, "b")
     return named.select("artist", "song", "rank", "other_artist", "other_song", "sessions")

@@ -62,3 +62,11 @@ def test_ranking_that_failed_is_made_up_for(spark, tmp_path, monkeypatch):
         load()
     load()
     assert charts.read_hourly_charts(spark, f"{tmp_path}/out").count() == 1
+
+
+def test_tasks_that_pair_songs_grow_with_the_log(spark, monkeypatch):
+    monkeypatch.setattr(listening, "_HEARD_PER_TASK", 1)
+    events = make_events(spark, [dict(line_no=i, artist="A", song=str(i), sessionId=1) for i in range(19)])
+    found = listening.song_recommendations(events)
+    assert found.count() == 190
+    assert "a#" in plan(found) and re.search(r"RepartitionByExpression \[a#\w+\], 19", plan(found))
