@@ -64,6 +64,18 @@ def test_ranking_that_failed_is_made_up_for(spark, tmp_path, monkeypatch):
     assert charts.read_hourly_charts(spark, f"{tmp_path}/out").count() == 1
 
 
+def test_months_are_rebuilt_once_a_run(spark, data_dir, tmp_path, monkeypatch):
+    decoded = counted(monkeypatch, months, "decode_arrivals")
+    root = str(data_dir / "sf0.001")
+    january = read_table(spark, root, "arrivals").where("i94mon = 1")
+    january.repartition(3).write.parquet(f"{tmp_path}/landing/delivery=january")
+    labels = read_table(spark, root, "label_lines")
+    months.monthly_arrivals_stream(
+        spark, f"{tmp_path}/landing", labels, f"{tmp_path}/table", f"{tmp_path}/progress", extra_columns="delivery string"
+    )
+    assert len(decoded) == 1
+
+
 def test_tasks_that_pair_songs_grow_with_the_log(spark, monkeypatch):
     monkeypatch.setattr(listening, "_HEARD_PER_TASK", 1)
     events = make_events(spark, [dict(line_no=i, artist="A", song=str(i), sessionId=1) for i in range(19)])
