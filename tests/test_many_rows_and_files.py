@@ -38,6 +38,14 @@ def test_small_files_are_opened_once(spark, tmp_path):
     assert all(f.endswith(".parquet") for part in (songs, lines) for f in part.inputFiles())
 
 
+def test_plays_of_a_batch_are_written_by_several_tasks(spark, tmp_path):
+    events = make_events(spark, [dict(line_no=i, userId="1", ts=i) for i in range(40)])
+    events.repartition(4).write.parquet(f"{tmp_path}/landing")
+    star_stream.load_catalog(spark, make_catalog(spark, [dict()]), f"{tmp_path}/star")
+    star_stream.incremental_star_load(spark, f"{tmp_path}/landing", f"{tmp_path}/star", f"{tmp_path}/progress", files_per_batch=4)
+    assert len(writers(tmp_path / "star/deltas/songplays")) > 1
+
+
 def counted(monkeypatch, module, name):
     calls, function = [], getattr(module, name)
     monkeypatch.setattr(module, name, lambda *args: calls.append(1) or function(*args))
