@@ -24,6 +24,13 @@ def writers(folder):
     return {re.search(r"part-(\d+)", file.name)[1] for file in folder.rglob("part-*.parquet")}
 
 
+def test_small_folders_are_written_by_several_tasks(spark, tmp_path):
+    rows = spark.range(100).select((F.col("id") % 50).alias("artist_id"), "id")
+    parquet_partitioned(rows, f"{tmp_path}/songs", ["artist_id"], small_folders=True)
+    assert len(writers(tmp_path / "songs")) > 1
+    assert spark.read.parquet(f"{tmp_path}/songs").count() == 100
+
+
 def test_lines_are_parsed_once(spark):
     lines = spark.createDataFrame([("f", 1, '{"song": "S"}')], "source_file string, line_no int, line string")
     staged = star.stage_events_by_paths(lines)
