@@ -1,11 +1,13 @@
 """Work that grows with rows, files or folders is shared out, and is not done again for every batch or field."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tablewright.operators.sinks import parquet_partitioned
+from tablewright.operators.small_folders import read_small_folders
 from tablewright.plans import listening, star
 from tablewright.sources.files import json_tree_scan, numbered_lines
 from tablewright.sources.tables import SONG_FIELDS_DDL, read_table
@@ -31,6 +33,46 @@ def test_small_folders_are_written_by_several_tasks(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/songs").count() == 100
 
 
+def test_small_folders_hold_what_sparks_own_writer_stores(spark, tmp_path):
+    # Ids made up for the test: characters that folder names cannot hold as they are, and no value.
+    ids = ["a/b%2F=c:d", "x y+z", "[^{\\'\"*?#", "07", "", None]
+    rows = spark.createDataFrame(
+        [(f"t{i}", a, 2000 + i % 2 if i else None, i / 2) for i, a in enumerate(ids * 3)],
+        "title string, artist_id string, year bigint, duration double",
+    )
+    by, mine, sparks = ["year", "artist_id"], f"{tmp_path}/mine", f"{tmp_path}/sparks"
+    parquet_partitioned(rows.limit(5).withColumn("year", F.lit(1)), mine, by, small_folders=True)
+    parquet_partitioned(rows, mine, by, small_folders=True)
+    rows.write.partitionBy(*by).parquet(sparks)
+
+    def folders(root):
+        return sorted(str(file.parent.relative_to(root)) for file in Path(root).rglob("part-*.parquet"))
+
+    def stored(df):
+        return sorted(df.select(*rows.columns).collect(), key=str)
+
+    expected = stored(spark.read.schema(rows.schema).parquet(sparks))
+    assert len(expected) == 18
+    assert set(folders(mine)) == set(folders(sparks))
+    assert stored(spark.read.schema(rows.schema).parquet(mine)) == expected
+    assert stored(read_small_folders(spark, mine, rows.schema, by)) == expected
+    assert stored(read_small_folders(spark, sparks, rows.schema, by)) == expected
+
+
+def test_small_folders_are_not_left_to_sparks_writer(spark, tmp_path):
+    rows = spark.range(30).select((F.col("id") % 10).alias("artist_id"), "id")
+    parquet_partitioned(rows, f"{tmp_path}/songs", ["artist_id"], small_folders=True)
+    # Spark's writer adds a checksum file, and processes to set permissions, to each file.
+    assert not [file for file in tmp_path.glob("songs/artist_id=*/.*")]
+    assert (tmp_path / "songs/_SUCCESS").exists()
+
+
+def test_empty_table_of_small_folders(spark, tmp_path):
+    rows = spark.range(0).select(F.lit("A").alias("artist_id"), "id")
+    parquet_partitioned(rows, f"{tmp_path}/songs", ["artist_id"], small_folders=True)
+    assert read_small_folders(spark, f"{tmp_path}/songs", rows.schema, ["artist_id"]).count() == 0
+
+
 def test_lines_are_parsed_once(spark):
     lines = spark.createDataFrame([("f", 1, '{"song": "S"}')], "source_file string, line_no int, line string")
     staged = star.stage_events_by_paths(lines)
