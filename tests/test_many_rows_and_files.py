@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.sinks import parquet_partitioned
 from tablewright.operators.small_folders import read_small_folders
-from tablewright.plans import listening, star
+from tablewright.plans import listening, loads, star
 from tablewright.sources.files import json_tree_scan, numbered_lines
 from tablewright.sources.tables import SONG_FIELDS_DDL, read_table
 from tablewright.streaming import arrivals as months
@@ -139,3 +139,11 @@ def test_tasks_that_pair_songs_grow_with_the_log(spark, monkeypatch):
     found = listening.song_recommendations(events)
     assert found.count() == 190
     assert "a#" in plan(found) and re.search(r"RepartitionByExpression \[a#\w+\], 19", plan(found))
+
+
+def test_audit_reads_songs_as_small_folders(spark, tmp_path, monkeypatch):
+    make_catalog(spark, [dict()]).write.parquet(f"{tmp_path}/song_catalog.parquet")
+    make_events(spark, [dict()]).write.parquet(f"{tmp_path}/event_log.parquet")
+    calls = counted(monkeypatch, loads, "read_small_folders")
+    assert loads.star_constraint_audit_job(spark, str(tmp_path)).where("passed").count() == 5
+    assert len(calls) == 1
